@@ -127,3 +127,13 @@ def run_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
     store, audit = TableStore(spark), LoadAudit(spark)
     stored, report = store_raw_ledger(read_ledger_export(spark, source_dir), store, audit)
     return report if report is not None else load_report(stored)
+
+
+def raw_from_tables(spark: SparkSession, source_dir: str, day_first: bool = True) -> DataFrame:
+    """The raw ledger computed from ledger_export, without storing it."""
+    return load_ledger(read_ledger_export(spark, source_dir), day_first)
+
+
+def raw_text_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ledger_export lines once per (export_file, line_no), renamed, still text."""
+    return export_as_raw_text(lines_once(read_ledger_export(spark, source_dir)))

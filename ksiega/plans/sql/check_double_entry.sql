@@ -1,0 +1,7 @@
+-- needs: raw_ledger, stg_lines
+-- Documents whose debit and credit PLN totals differ by more than 0.01.
+SELECT document_number,
+    CAST(sum(CASE WHEN debit_account <> '' THEN amount_pln ELSE 0 END) AS DECIMAL(30, 4)) AS total_debit,
+    CAST(sum(CASE WHEN credit_account <> '' THEN amount_pln ELSE 0 END) AS DECIMAL(30, 4)) AS total_credit
+FROM stg_lines GROUP BY document_number
+HAVING abs(total_debit - total_credit) > 0.01

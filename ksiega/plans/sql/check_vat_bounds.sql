@@ -1,0 +1,7 @@
+-- needs: raw_ledger, stg_lines, mart_vat_summary
+-- Monthly gaps between input and output VAT above 20000.
+SELECT CAST(abs(sum(CASE WHEN vat_category = 'input' THEN total_vat ELSE 0 END)
+              - sum(CASE WHEN vat_category LIKE 'output%' THEN total_vat ELSE 0 END)) AS DECIMAL(38, 4)) AS out_of_bounds
+FROM mart_vat_summary GROUP BY posting_month_num
+HAVING abs(sum(CASE WHEN vat_category = 'input' THEN total_vat ELSE 0 END)
+         - sum(CASE WHEN vat_category LIKE 'output%' THEN total_vat ELSE 0 END)) > 20000

@@ -1,0 +1,16 @@
+-- needs: raw_ledger, stg_lines
+-- Every supplier invoice line paired with every payment on its supplier account.
+WITH inv AS (
+    SELECT document_number, invoice_number, posting_date AS invoice_date, counterparty_name,
+        counterparty_nip, amount_pln AS invoice_amount_pln, credit_account, currency
+    FROM stg_lines WHERE document_category = 'purchase_invoice' AND credit_account LIKE '210%'
+), pay AS (
+    SELECT debit_account AS supplier_account, posting_date AS payment_date, amount_pln AS payment_amount_pln
+    FROM stg_lines WHERE document_category = 'bank_statement' AND debit_account LIKE '210%'
+)
+SELECT document_number, invoice_number, invoice_date, counterparty_name, counterparty_nip,
+    invoice_amount_pln, credit_account, currency, payment_date, payment_amount_pln,
+    CASE WHEN payment_date IS NOT NULL THEN 'paid' ELSE 'outstanding' END AS payment_status,
+    CAST(CASE WHEN payment_date IS NOT NULL THEN payment_date - invoice_date
+         ELSE (SELECT max(invoice_date) FROM inv) - invoice_date END AS INT) AS days_outstanding
+FROM inv LEFT JOIN pay ON inv.credit_account = pay.supplier_account

@@ -1,0 +1,13 @@
+-- needs: raw_ledger, stg_lines, pl_lines
+-- P&L per branch (second '_' field of the export file name), posting year and month.
+WITH by_cat AS (
+    SELECT split_part(export_file, '_', 2) AS branch, posting_year, posting_month_num,
+        account_category, round(sum(amount_pln), 2) AS total_pln
+    FROM pl_lines GROUP BY ALL
+)
+SELECT branch, posting_year, posting_month_num,
+    CAST(coalesce(sum(total_pln) FILTER (WHERE account_category = 'revenue'), 0) AS DECIMAL(28, 2)) AS total_revenue,
+    CAST(coalesce(sum(total_pln) FILTER (WHERE account_category = 'cost'), 0) AS DECIMAL(28, 2)) AS total_cost,
+    CAST(coalesce(sum(total_pln) FILTER (WHERE account_category = 'revenue'), 0)
+       - coalesce(sum(total_pln) FILTER (WHERE account_category = 'cost'), 0) AS DECIMAL(28, 2)) AS revenue_minus_cost
+FROM by_cat GROUP BY branch, posting_year, posting_month_num

@@ -1,0 +1,12 @@
+-- needs: raw_ledger, stg_lines, pl_lines
+-- P&L per posting month number, years merged: rounded revenue and cost sums.
+WITH by_cat AS (
+    SELECT posting_month_num, account_category, round(sum(amount_pln), 2) AS total_pln
+    FROM pl_lines GROUP BY ALL
+)
+SELECT posting_month_num,
+    CAST(coalesce(sum(total_pln) FILTER (WHERE account_category = 'revenue'), 0) AS DECIMAL(28, 2)) AS total_revenue,
+    CAST(coalesce(sum(total_pln) FILTER (WHERE account_category = 'cost'), 0) AS DECIMAL(28, 2)) AS total_cost,
+    CAST(coalesce(sum(total_pln) FILTER (WHERE account_category = 'revenue'), 0)
+       - coalesce(sum(total_pln) FILTER (WHERE account_category = 'cost'), 0) AS DECIMAL(28, 2)) AS revenue_minus_cost
+FROM by_cat GROUP BY posting_month_num ORDER BY posting_month_num NULLS LAST

@@ -1,0 +1,8 @@
+-- needs: raw_ledger, stg_lines
+-- VAT per posting year, month and category.
+SELECT posting_year, posting_month_num,
+    CASE WHEN credit_account = '222-0' THEN 'output_exp_0_pct'
+         WHEN debit_account = '222-1' THEN 'output' WHEN debit_account = '223-1' THEN 'input' END AS vat_category,
+    CAST(sum(amount_pln) AS DECIMAL(30, 4)) AS total_vat, count(*) AS document_count
+FROM stg_lines WHERE debit_account IN ('222-1', '223-1')
+GROUP BY ALL

@@ -1,0 +1,12 @@
+-- needs: raw_ledger, stg_lines
+-- Payables mart size per supplier account: invoice lines x max(1, payments).
+WITH inv AS (
+    SELECT credit_account, count(*) AS invoice_lines FROM stg_lines
+    WHERE document_category = 'purchase_invoice' AND credit_account LIKE '210%' GROUP BY 1
+), pay AS (
+    SELECT debit_account AS credit_account, count(*) AS payments FROM stg_lines
+    WHERE document_category = 'bank_statement' AND debit_account LIKE '210%' GROUP BY 1
+)
+SELECT credit_account, invoice_lines, CAST(coalesce(payments, 0) AS BIGINT) AS payments,
+    CAST(invoice_lines * greatest(coalesce(payments, 0), 1) AS BIGINT) AS mart_rows
+FROM inv LEFT JOIN pay USING (credit_account)

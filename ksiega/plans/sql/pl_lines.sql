@@ -1,0 +1,5 @@
+-- needs: raw_ledger, stg_lines
+-- Lines entering the P&L: four document categories, neither account in group 1.
+SELECT * FROM stg_lines
+WHERE document_category IN ('purchase_invoice', 'sales_invoice', 'bank_statement', 'credit_note')
+  AND debit_group <> '1' AND credit_group <> '1'

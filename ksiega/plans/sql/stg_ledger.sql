@@ -1,0 +1,3 @@
+-- needs: raw_ledger, stg_lines
+-- The staging view: staged lines without their trace columns.
+SELECT * EXCLUDE (export_file, line_no) FROM stg_lines
