@@ -32,11 +32,11 @@ def lines_once(export: DataFrame) -> DataFrame:
     return export.dropDuplicates(LINE_KEY)
 
 
-def export_as_raw_text(export: DataFrame) -> DataFrame:
+def export_as_raw_text(export: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rename the 17 export fields to raw-ledger names; NULL text reads as ''."""
     renamed = [F.coalesce(F.col(src), F.lit("")).alias(dst)
                for src, dst in zip(EXPORT_FIELDS, RAW_FIELDS)]
-    return export.select("export_file", "line_no", *renamed)
+    return export.select("export_file", "line_no", *renamed, *keep)
 
 
 def typed_columns(day_first: bool = True) -> dict[str, Column]:
@@ -48,11 +48,12 @@ def typed_columns(day_first: bool = True) -> dict[str, Column]:
     return cols
 
 
-def type_raw_text(raw_text: DataFrame, day_first: bool = True) -> DataFrame:
+def type_raw_text(raw_text: DataFrame, day_first: bool = True,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Type raw-text rows (export_file, line_no and 17 text fields) as the raw ledger."""
     typed = raw_text.withColumns(typed_columns(day_first))
     return typed.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                          for f in RAW_LEDGER_SCHEMA.fields])
+                          for f in RAW_LEDGER_SCHEMA.fields], *keep)
 
 
 def load_ledger(export: DataFrame, day_first: bool = True) -> DataFrame:

@@ -79,9 +79,13 @@ class TableStore:
         """Keys of the batches appended since the last replace."""
         return {e.batch for e in self._live(name) if e.op == "append"}
 
-    def read(self, name: str) -> DataFrame:
-        """Current contents of a table; raises FileNotFoundError if never written."""
-        live = self._live(name)
+    def read(self, name: str, exclude_batch: str | None = None) -> DataFrame:
+        """Current contents of a table; raises FileNotFoundError if never written.
+
+        ``exclude_batch`` leaves out one appended batch, as a replay of that
+        batch must see the table as it was before the batch.
+        """
+        live = [e for e in self._live(name) if exclude_batch is None or e.batch != exclude_batch]
         if not live:
             raise FileNotFoundError(f"table {name!r} has no committed contents under {self.root}")
         schema = T.StructType.fromJson(json.loads(live[-1].schema))
