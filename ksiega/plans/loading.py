@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ksiega.functions.parsing import clean_tax_id, parse_decimal, parse_timestamp
+from ksiega.operators.joins import broadcast_if_small
 from ksiega.schemas import (
     AMOUNT_FIELDS, DATE_FIELDS, EXPORT_FIELDS, RATE_FIELD, RAW_FIELDS, RAW_LEDGER_SCHEMA,
 )
@@ -23,13 +24,26 @@ LINE_KEY = ["export_file", "line_no"]
 
 
 def lines_once(export: DataFrame) -> DataFrame:
-    """Collapse redelivered copies: one row per (export_file, line_no).
-
-    Rows sharing that key are copies of one line, so any of them will do. The
-    de-duplication aggregates map-side first, so a file delivered many times
-    shrinks before the shuffle.
+    """Collapse redelivered copies: one row per (export_file, line_no), without exported_at.
+
+    Rows sharing that key are copies of one line (a file delivered again
+    repeats every row). Only files that actually repeat a key need
+    de-duplication: a key-only count finds them, and when their list is small
+    enough to broadcast, the rows of all other files pass straight through
+    with no shuffle, while the repeated files' rows are de-duplicated by a
+    hash aggregation that combines copies map-side (so a file delivered many
+    times shrinks before the shuffle). With a long list of repeated files the
+    whole input is de-duplicated the same way.
     """
-    return export.dropDuplicates(LINE_KEY)
+    columns = [*LINE_KEY, *EXPORT_FIELDS]
+    repeated = (export.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("copies"))
+                .where(F.col("copies") > 1).select("export_file").distinct())
+    small = broadcast_if_small(repeated)
+    if small is repeated:
+        return export.select(*columns).distinct()
+    single = export.join(small, "export_file", "left_anti").select(*columns)
+    copied = export.join(small, "export_file", "left_semi").select(*columns).distinct()
+    return single.unionByName(copied)
 
 
 def export_as_raw_text(export: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -180,13 +180,12 @@ def document_type_counts_by_month(raw_text: DataFrame) -> DataFrame:
 
 def late_supplement_impact(export: DataFrame) -> DataFrame:
     """Per late supplementary file (name ending '_2.csv'): lag behind its regular file, lines, PLN."""
-    once = lines_once(export)
-    per_file = once.groupBy("export_file").agg(
-        F.max("exported_at").alias("exported_at"),
+    exported = export.groupBy("export_file").agg(F.max("exported_at").alias("exported_at"))
+    per_file = lines_once(export).groupBy("export_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(parse_decimal(F.coalesce(F.col("kwota_pln"), F.lit("")), 20, 4))
         .cast("decimal(30,4)").alias("amount_pln"),
-    )
+    ).join(exported, "export_file")
     late = per_file.where(F.col("export_file").endswith("_2.csv")).withColumn(
         "regular_name", F.regexp_replace("export_file", r"_2\.csv$", "_1.csv"))
     regular = per_file.select(F.col("export_file").alias("regular_file"),

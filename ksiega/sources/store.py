@@ -15,7 +15,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
 from ksiega.session import warehouse_root
@@ -39,22 +39,33 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or warehouse_root(spark)).rstrip("/")
+        # Commit logs read by this instance, extended by its own commits.
+        self._logs: dict[str, list] = {}
 
     # -- log ---------------------------------------------------------------
     def _log(self, name: str) -> list:
+        if name in self._logs:
+            return self._logs[name]
         path = f"{self.root}/{name}/_log"
         try:
             rows = (self.spark.read.schema(_LOG_SCHEMA)
                     .option("recursiveFileLookup", "true").json(path).collect())
         except AnalysisException:
-            return []
-        return sorted(rows, key=lambda r: r.seq)
+            rows = []
+        self._logs[name] = sorted(rows, key=lambda r: r.seq)
+        return self._logs[name]
+
+    def refresh(self) -> None:
+        """Forget cached logs, to see commits made by other writers."""
+        self._logs.clear()
 
     def _commit(self, name: str, op: str, batch: str, path: str, schema: T.StructType) -> None:
         seq = _new_seq()
-        record = [(seq, op, batch, path, schema.json())]
-        (self.spark.createDataFrame(record, _LOG_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(f"{self.root}/{name}/_log/{seq}"))
+        record = Row(seq=seq, op=op, batch=batch, path=path, schema=schema.json())
+        frame = self.spark.createDataFrame([record], _LOG_SCHEMA)
+        frame.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{name}/_log/{seq}")
+        if name in self._logs:
+            self._logs[name] = self._logs[name] + [record]
 
     def _live(self, name: str) -> list:
         """Commits that make up the current contents, oldest first."""
@@ -95,7 +106,7 @@ class TableStore:
         """Replace all rows atomically; returns the stored table."""
         path = self._write_folder(name, df)
         self._commit(name, "replace", "", path, df.schema)
-        return self.read(name)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def append(self, name: str, df: DataFrame, batch: str) -> None:
         """Add a batch of rows; writing the same batch key again supersedes it."""
