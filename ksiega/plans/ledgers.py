@@ -208,7 +208,7 @@ def invoice_vat_rates(stg: DataFrame) -> DataFrame:
         F.sum(F.when(is_net, amt)).cast("decimal(30,4)").alias("net_pln"),
         F.sum(F.when(is_vat, amt)).cast("decimal(30,4)").alias("vat_pln"))
     return sums.where((F.col("net_pln") != 0) & (F.col("vat_pln") != 0)).withColumn(
-        "implied_rate", (F.col("vat_pln") / F.col("net_pln")).cast("double"))
+        "implied_rate", F.col("vat_pln").cast("double") / F.col("net_pln").cast("double"))
 
 
 def approx_amount_quantiles_by_account(stg: DataFrame, accuracy: int = 10000) -> DataFrame:

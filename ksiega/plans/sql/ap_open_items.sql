@@ -1,0 +1,21 @@
+-- needs: raw_ledger, stg_lines
+-- Invoices with the payments whose description names their invoice number.
+WITH inv AS (
+    SELECT document_number, credit_account, max(invoice_number) AS invoice_number,
+        min(posting_date) AS invoice_date, CAST(sum(amount_pln) AS DECIMAL(30, 4)) AS gross_pln
+    FROM stg_lines WHERE document_category = 'purchase_invoice' AND starts_with(credit_account, '210')
+    GROUP BY document_number, credit_account
+), pay AS (
+    SELECT debit_account, description, posting_date, amount_pln FROM stg_lines
+    WHERE document_category = 'bank_statement' AND starts_with(debit_account, '210')
+), applied AS (
+    SELECT i.document_number, i.credit_account, sum(p.amount_pln) AS paid, max(p.posting_date) AS last_payment_date
+    FROM inv i JOIN pay p ON p.debit_account = i.credit_account AND i.invoice_number <> ''
+        AND contains(p.description, i.invoice_number)
+    GROUP BY i.document_number, i.credit_account
+)
+SELECT i.document_number, i.credit_account, i.invoice_number, i.invoice_date, i.gross_pln,
+    CAST(coalesce(a.paid, 0) AS DECIMAL(30, 4)) AS paid_pln,
+    CAST(i.gross_pln - coalesce(a.paid, 0) AS DECIMAL(31, 4)) AS open_pln, a.last_payment_date,
+    CASE WHEN a.paid IS NULL THEN 'unpaid' WHEN i.gross_pln - a.paid <= 0 THEN 'paid' ELSE 'partial' END AS status
+FROM inv i LEFT JOIN applied a USING (document_number, credit_account)

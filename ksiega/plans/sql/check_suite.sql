@@ -1,0 +1,33 @@
+-- needs: raw_ledger, stg_lines, stg_ledger, pl_lines, mart_pl_by_period, mart_accounts_payable, mart_vat_summary, check_double_entry, check_vat_bounds
+-- The 23 data-quality checks with their failure counts.
+WITH counts AS (
+    SELECT 'stg_ledger' AS table_name, 'not_null' AS check_name, 'document_number' AS column_name, (SELECT count(*) FROM stg_ledger WHERE document_number IS NULL) AS failures
+    UNION ALL SELECT 'stg_ledger', 'not_null', 'document_category', (SELECT count(*) FROM stg_ledger WHERE document_category IS NULL)
+    UNION ALL SELECT 'stg_ledger', 'not_null', 'posting_date', (SELECT count(*) FROM stg_ledger WHERE posting_date IS NULL)
+    UNION ALL SELECT 'stg_ledger', 'not_null', 'amount_pln', (SELECT count(*) FROM stg_ledger WHERE amount_pln IS NULL)
+    UNION ALL SELECT 'stg_ledger', 'not_null', 'currency', (SELECT count(*) FROM stg_ledger WHERE currency IS NULL)
+    UNION ALL SELECT 'stg_ledger', 'not_null', 'is_correction', (SELECT count(*) FROM stg_ledger WHERE is_correction IS NULL)
+    UNION ALL SELECT 'stg_ledger', 'not_null', 'debit_account', (SELECT count(*) FROM stg_ledger WHERE debit_account IS NULL)
+    UNION ALL SELECT 'stg_ledger', 'not_null', 'credit_account', (SELECT count(*) FROM stg_ledger WHERE credit_account IS NULL)
+    UNION ALL SELECT 'stg_ledger', 'accepted_values', 'document_category', (SELECT count(DISTINCT document_category) FROM stg_ledger
+        WHERE document_category NOT IN ('purchase_invoice', 'sales_invoice', 'bank_statement', 'journal_entry', 'credit_note', 'other'))
+    UNION ALL SELECT 'stg_ledger', 'accepted_values', 'currency', (SELECT count(DISTINCT currency) FROM stg_ledger
+        WHERE currency NOT IN ('PLN', 'EUR', 'USD', 'GBP', 'CHF'))
+    UNION ALL SELECT 'stg_ledger', 'accepted_values', 'is_correction', (SELECT count(DISTINCT is_correction) FROM stg_ledger
+        WHERE CAST(is_correction AS VARCHAR) NOT IN ('true', 'false'))
+    UNION ALL SELECT 'stg_ledger', 'double_entry', '', (SELECT count(*) FROM check_double_entry)
+    UNION ALL SELECT 'mart_pl_by_period', 'not_null', 'posting_month_num', (SELECT count(*) FROM mart_pl_by_period WHERE posting_month_num IS NULL)
+    UNION ALL SELECT 'mart_pl_by_period', 'not_null', 'total_revenue', (SELECT count(*) FROM mart_pl_by_period WHERE total_revenue IS NULL)
+    UNION ALL SELECT 'mart_pl_by_period', 'not_null', 'total_cost', (SELECT count(*) FROM mart_pl_by_period WHERE total_cost IS NULL)
+    UNION ALL SELECT 'mart_pl_by_period', 'not_null', 'revenue_minus_cost', (SELECT count(*) FROM mart_pl_by_period WHERE revenue_minus_cost IS NULL)
+    UNION ALL SELECT 'mart_accounts_payable', 'not_null', 'document_number', (SELECT count(*) FROM mart_accounts_payable WHERE document_number IS NULL)
+    UNION ALL SELECT 'mart_accounts_payable', 'accepted_values', 'payment_status', (SELECT count(DISTINCT payment_status) FROM mart_accounts_payable
+        WHERE payment_status NOT IN ('paid', 'outstanding'))
+    UNION ALL SELECT 'mart_vat_summary', 'not_null', 'posting_month_num', (SELECT count(*) FROM mart_vat_summary WHERE posting_month_num IS NULL)
+    UNION ALL SELECT 'mart_vat_summary', 'not_null', 'total_vat', (SELECT count(*) FROM mart_vat_summary WHERE total_vat IS NULL)
+    UNION ALL SELECT 'mart_vat_summary', 'not_null', 'document_count', (SELECT count(*) FROM mart_vat_summary WHERE document_count IS NULL)
+    UNION ALL SELECT 'mart_vat_summary', 'accepted_values', 'vat_category', (SELECT count(DISTINCT vat_category) FROM mart_vat_summary
+        WHERE vat_category NOT IN ('output_exp_0_pct', 'output', 'input'))
+    UNION ALL SELECT 'mart_vat_summary', 'vat_bounds', '', (SELECT count(*) FROM check_vat_bounds)
+)
+SELECT table_name, check_name, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM counts

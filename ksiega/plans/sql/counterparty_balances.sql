@@ -1,0 +1,17 @@
+-- needs: raw_ledger, stg_lines
+-- Supplier and customer analytical accounts: turnover, balance, last activity, lines.
+WITH touched AS (
+    SELECT debit_account AS account, amount_pln AS d,
+        CASE WHEN credit_account = debit_account THEN amount_pln END AS c, posting_date FROM stg_lines
+    UNION ALL
+    SELECT credit_account, NULL, amount_pln, posting_date FROM stg_lines WHERE credit_account <> debit_account
+), per AS (
+    SELECT account, CAST(coalesce(sum(d), 0) AS DECIMAL(30, 4)) AS debit_turnover,
+        CAST(coalesce(sum(c), 0) AS DECIMAL(30, 4)) AS credit_turnover,
+        max(posting_date) AS last_activity, count(*) AS line_count
+    FROM touched WHERE split_part(account, '-', 2) IN ('DOSTAWCA', 'KLIENT') GROUP BY account
+)
+SELECT account, CASE WHEN split_part(account, '-', 2) = 'DOSTAWCA' THEN 'supplier' ELSE 'customer' END AS kind,
+    debit_turnover, credit_turnover, CAST(debit_turnover - credit_turnover AS DECIMAL(31, 4)) AS balance,
+    last_activity, line_count
+FROM per

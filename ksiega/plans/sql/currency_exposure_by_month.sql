@@ -1,0 +1,9 @@
+-- needs: raw_ledger, stg_lines
+-- Foreign-currency lines, amounts and implied average rate per month and currency.
+SELECT posting_year, posting_month_num, currency, count(*) AS line_count,
+    CAST(sum(amount_original) AS DECIMAL(30, 4)) AS amount_original,
+    CAST(sum(amount_pln) AS DECIMAL(30, 4)) AS amount_pln,
+    CASE WHEN sum(amount_original) <> 0 THEN CAST(sum(amount_pln) AS DOUBLE) / CAST(sum(amount_original) AS DOUBLE) END AS avg_rate
+FROM stg_lines
+WHERE NOT is_in_pln AND amount_original IS NOT NULL AND posting_date IS NOT NULL
+GROUP BY ALL

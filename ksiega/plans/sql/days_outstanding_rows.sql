@@ -1,0 +1,4 @@
+-- needs: raw_ledger, stg_lines, mart_accounts_payable
+-- Row count per supplier account in the payables mart (the quantiles are approximate).
+SELECT credit_account, count(*) AS rows FROM mart_accounts_payable
+WHERE days_outstanding IS NOT NULL GROUP BY credit_account

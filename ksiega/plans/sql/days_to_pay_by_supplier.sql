@@ -1,0 +1,8 @@
+-- needs: raw_ledger, stg_lines, ap_open_items
+-- Paid invoices per supplier account and days from invoice to last payment.
+SELECT credit_account, count(*) AS paid_invoices, avg(last_payment_date - invoice_date) AS avg_days,
+    CAST(max(last_payment_date - invoice_date) AS INT) AS max_days,
+    CAST(min(last_payment_date - invoice_date) AS INT) AS min_days
+FROM ap_open_items
+WHERE status = 'paid' AND invoice_date IS NOT NULL AND last_payment_date IS NOT NULL
+GROUP BY credit_account

@@ -1,0 +1,12 @@
+-- needs: raw_ledger, stg_lines
+-- Implied VAT rate per purchase or sales invoice.
+WITH per AS (
+    SELECT document_number, min(document_category) AS document_category,
+        CAST(sum(amount_pln) FILTER (WHERE (document_category = 'purchase_invoice' AND account_category = 'cost')
+            OR (document_category = 'sales_invoice' AND credit_account = '700')) AS DECIMAL(30, 4)) AS net_pln,
+        CAST(sum(amount_pln) FILTER (WHERE (document_category = 'purchase_invoice' AND debit_account = '223-1')
+            OR (document_category = 'sales_invoice' AND debit_account = '222-1')) AS DECIMAL(30, 4)) AS vat_pln
+    FROM stg_lines WHERE document_category IN ('purchase_invoice', 'sales_invoice')
+    GROUP BY document_number
+)
+SELECT *, CAST(vat_pln / net_pln AS DOUBLE) AS implied_rate FROM per WHERE net_pln <> 0 AND vat_pln <> 0

@@ -1,0 +1,15 @@
+-- needs: raw_ledger, stg_lines, ap_open_items
+-- Open invoice amounts per supplier account and age bucket.
+WITH as_of AS (
+    SELECT max(posting_date) AS d FROM stg_lines
+    WHERE document_category = 'purchase_invoice' AND starts_with(credit_account, '210')
+), aged AS (
+    SELECT credit_account, open_pln,
+        CASE WHEN invoice_date IS NULL THEN 'unknown'
+             WHEN (SELECT d FROM as_of) - invoice_date <= 30 THEN '0-30'
+             WHEN (SELECT d FROM as_of) - invoice_date <= 60 THEN '31-60'
+             WHEN (SELECT d FROM as_of) - invoice_date <= 90 THEN '61-90' ELSE '90+' END AS bucket
+    FROM ap_open_items WHERE open_pln > 0
+)
+SELECT credit_account, bucket, CAST(sum(open_pln) AS DECIMAL(38, 4)) AS open_pln, count(*) AS invoice_count
+FROM aged GROUP BY ALL

@@ -1,0 +1,5 @@
+-- needs: raw_ledger, stg_lines
+-- Sales and credit-note lines debiting a customer account and crediting 700.
+SELECT * FROM stg_lines
+WHERE posting_date IS NOT NULL AND document_category IN ('sales_invoice', 'credit_note')
+  AND starts_with(debit_account, '200-KLIENT-') AND credit_account = '700'

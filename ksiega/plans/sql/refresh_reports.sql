@@ -1,0 +1,9 @@
+-- needs: raw_ledger, stg_lines, stg_ledger, pl_lines, mart_pl_by_period, mart_accounts_payable, mart_vat_summary, check_double_entry, check_vat_bounds, check_suite
+-- The refresh's check report: mart checks are not run when a staging check fails.
+WITH staging_ok AS (
+    SELECT bool_and(passed) AS ok FROM check_suite WHERE table_name = 'stg_ledger'
+)
+SELECT table_name, check_name, column_name,
+    CASE WHEN table_name = 'stg_ledger' OR (SELECT ok FROM staging_ok) THEN failures END AS failures,
+    CASE WHEN table_name = 'stg_ledger' OR (SELECT ok FROM staging_ok) THEN passed END AS passed
+FROM check_suite

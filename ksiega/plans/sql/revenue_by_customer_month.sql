@@ -1,0 +1,5 @@
+-- needs: raw_ledger, stg_lines, net_sales_lines
+-- Net sales per customer account, year and month.
+SELECT debit_account AS account, posting_year, posting_month_num,
+    CAST(sum(amount_pln) AS DECIMAL(30, 4)) AS net_sales, count(*) AS line_count
+FROM net_sales_lines GROUP BY ALL

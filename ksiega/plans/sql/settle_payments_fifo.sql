@@ -1,0 +1,23 @@
+-- needs: raw_ledger, stg_lines, ap_open_items
+-- Payments settled against each supplier's invoices oldest first.
+WITH ordered AS (
+    SELECT document_number, credit_account, invoice_date, gross_pln,
+        coalesce(sum(gross_pln) OVER (PARTITION BY credit_account ORDER BY invoice_date NULLS LAST, document_number
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS g_before
+    FROM ap_open_items
+), pay AS (
+    SELECT debit_account AS credit_account, posting_date, amount_pln FROM stg_lines
+    WHERE document_category = 'bank_statement' AND starts_with(debit_account, '210')
+), totals AS (
+    SELECT credit_account, sum(amount_pln) AS paid_total FROM pay GROUP BY 1
+), cum AS (
+    SELECT credit_account, posting_date,
+        sum(sum(amount_pln)) OVER (PARTITION BY credit_account ORDER BY posting_date ROWS UNBOUNDED PRECEDING) AS reached
+    FROM pay WHERE posting_date IS NOT NULL GROUP BY credit_account, posting_date
+)
+SELECT o.document_number, o.credit_account, o.invoice_date, o.gross_pln,
+    CAST(least(o.gross_pln, greatest(coalesce(t.paid_total, 0) - o.g_before, 0)) AS DECIMAL(38, 4)) AS settled_pln,
+    CAST(o.gross_pln - least(o.gross_pln, greatest(coalesce(t.paid_total, 0) - o.g_before, 0)) AS DECIMAL(38, 4)) AS open_pln,
+    CASE WHEN o.gross_pln > 0 THEN (SELECT min(c.posting_date) FROM cum c
+        WHERE c.credit_account = o.credit_account AND c.reached >= o.g_before + o.gross_pln) END AS settled_on
+FROM ordered o LEFT JOIN totals t USING (credit_account)

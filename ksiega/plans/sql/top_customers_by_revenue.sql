@@ -1,0 +1,9 @@
+-- needs: raw_ledger, stg_lines, net_sales_lines
+-- Ten customers with the highest net sales per year.
+WITH per AS (
+    SELECT posting_year, debit_account AS account, CAST(sum(amount_pln) AS DECIMAL(30, 4)) AS net_sales
+    FROM net_sales_lines GROUP BY ALL
+)
+SELECT posting_year, CAST(rank AS INT) AS rank, account, net_sales FROM (
+    SELECT *, row_number() OVER (PARTITION BY posting_year ORDER BY net_sales DESC, account) AS rank FROM per
+) WHERE rank <= 10

@@ -1,0 +1,12 @@
+-- needs: raw_ledger, stg_lines
+-- Ten suppliers with the highest invoiced costs per year.
+WITH per AS (
+    SELECT posting_year, credit_account AS account, CAST(sum(amount_pln) AS DECIMAL(30, 4)) AS cost_pln
+    FROM stg_lines
+    WHERE posting_date IS NOT NULL AND document_category = 'purchase_invoice'
+      AND starts_with(credit_account, '210-DOSTAWCA-') AND account_category = 'cost'
+    GROUP BY ALL
+)
+SELECT posting_year, CAST(rank AS INT) AS rank, account, cost_pln FROM (
+    SELECT *, row_number() OVER (PARTITION BY posting_year ORDER BY cost_pln DESC, account) AS rank FROM per
+) WHERE rank <= 10

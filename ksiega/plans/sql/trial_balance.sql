@@ -1,0 +1,15 @@
+-- needs: raw_ledger, stg_lines
+-- Turnover and balance per exact account, with parent and chart category.
+WITH sides AS (
+    SELECT debit_account AS account, debit_account_parent AS parent, amount_pln AS d, NULL AS c FROM stg_lines
+    UNION ALL
+    SELECT credit_account, credit_account_parent, NULL, amount_pln FROM stg_lines
+), per AS (
+    SELECT account, any_value(parent) AS parent,
+        CAST(coalesce(sum(d), 0) AS DECIMAL(30, 4)) AS debit_turnover,
+        CAST(coalesce(sum(c), 0) AS DECIMAL(30, 4)) AS credit_turnover
+    FROM sides WHERE account <> '' GROUP BY account
+)
+SELECT p.account, p.parent, c.account_category, p.debit_turnover, p.credit_turnover,
+    CAST(p.debit_turnover - p.credit_turnover AS DECIMAL(31, 4)) AS balance
+FROM per p LEFT JOIN account_chart c ON p.parent = c.account_code

@@ -1,0 +1,17 @@
+-- needs: raw_ledger, stg_lines
+-- Monthly turnover per parent account with the cumulative closing balance.
+WITH sides AS (
+    SELECT debit_account AS account, debit_account_parent AS parent, posting_year, posting_month_num,
+        amount_pln AS d, NULL AS c FROM stg_lines WHERE posting_date IS NOT NULL
+    UNION ALL
+    SELECT credit_account, credit_account_parent, posting_year, posting_month_num, NULL, amount_pln
+    FROM stg_lines WHERE posting_date IS NOT NULL
+), monthly AS (
+    SELECT parent, posting_year, posting_month_num,
+        CAST(coalesce(sum(d), 0) AS DECIMAL(30, 4)) AS debit_turnover,
+        CAST(coalesce(sum(c), 0) AS DECIMAL(30, 4)) AS credit_turnover
+    FROM sides WHERE account <> '' GROUP BY ALL
+)
+SELECT *, CAST(sum(debit_turnover - credit_turnover) OVER (PARTITION BY parent
+    ORDER BY posting_year, posting_month_num ROWS UNBOUNDED PRECEDING) AS DECIMAL(38, 4)) AS closing_balance
+FROM monthly

@@ -1,0 +1,11 @@
+-- needs: raw_ledger, stg_lines
+-- Accounts whose parent is NULL or missing from the chart, per side.
+WITH sides AS (
+    SELECT 'debit' AS side, debit_account AS account, debit_account_parent AS parent, amount_pln FROM stg_lines
+    UNION ALL
+    SELECT 'credit', credit_account, credit_account_parent, amount_pln FROM stg_lines
+)
+SELECT side, account, parent, count(*) AS line_count, CAST(sum(amount_pln) AS DECIMAL(30, 4)) AS amount_pln
+FROM sides
+WHERE account <> '' AND (parent IS NULL OR parent NOT IN (SELECT account_code FROM account_chart))
+GROUP BY side, account, parent
