@@ -23,11 +23,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    # regexp_extract gives '' when the text does not match; try_cast turns that into NULL.
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
-
-
 def parse_timestamp(c: str | Column, day_first: bool = True) -> Column:
     """Parse export date text into a zone-less timestamp.
 
@@ -36,24 +31,29 @@ def parse_timestamp(c: str | Column, day_first: bool = True) -> Column:
     ``day_first=False`` the legacy reading applies: a first number of 12 or
     less is the month, a larger one the day. Impossible dates, blanks and any
     other text give NULL.
+
+    Each form is recognised by one pattern match; the numbers then come from a
+    single split of the text, which Spark evaluates once per row.
     """
     text = _col(c)
-    first, second, year = (_group(text, _DOTTED, i) for i in (1, 2, 3))
-    hour = F.coalesce(_group(text, _DOTTED, 4), F.lit(0))
-    minute = F.coalesce(_group(text, _DOTTED, 5), F.lit(0))
+    parts = F.split(text, r"[.\- :]")
+
+    def part(i: int) -> Column:
+        return F.get(parts, i).try_cast("int")
+
+    hour = F.coalesce(part(3), F.lit(0))
+    minute = F.coalesce(part(4), F.lit(0))
+    first, second = part(0), part(1)
     if day_first:
         day, month = first, second
     else:
         month_first = first <= 12
         day = F.when(month_first, second).otherwise(first)
         month = F.when(month_first, first).otherwise(second)
-    dotted = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
-
-    iso_hour = F.coalesce(_group(text, _ISO, 4), F.lit(0))
-    iso_minute = F.coalesce(_group(text, _ISO, 5), F.lit(0))
-    iso = F.try_make_timestamp_ntz(
-        _group(text, _ISO, 1), _group(text, _ISO, 2), _group(text, _ISO, 3),
-        iso_hour, iso_minute, F.lit(0))
+    dotted = F.when(text.rlike(_DOTTED),
+                    F.try_make_timestamp_ntz(part(2), month, day, hour, minute, F.lit(0)))
+    iso = F.when(text.rlike(_ISO),
+                 F.try_make_timestamp_ntz(part(0), part(1), part(2), hour, minute, F.lit(0)))
     return F.coalesce(dotted, iso)
 
 

@@ -18,7 +18,7 @@ from ksiega.schemas import (
 )
 from ksiega.sources.audit import LOAD_REPORT_SCHEMA, LoadAudit
 from ksiega.sources.store import TableStore
-from ksiega.sources.tables import read_ledger_export
+from ksiega.sources.tables import read_ledger_export, with_parallelism_floor
 
 LINE_KEY = ["export_file", "line_no"]
 
@@ -33,7 +33,9 @@ def lines_once(export: DataFrame) -> DataFrame:
     with no shuffle, while the repeated files' rows are de-duplicated by a
     hash aggregation that combines copies map-side (so a file delivered many
     times shrinks before the shuffle). With a long list of repeated files the
-    whole input is de-duplicated the same way.
+    whole input is de-duplicated the same way. The rows that skip the
+    shuffle keep the scan's partitioning unless it is narrower than the
+    session's parallelism.
     """
     columns = [*LINE_KEY, *EXPORT_FIELDS]
     repeated = (export.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("copies"))
@@ -41,7 +43,8 @@ def lines_once(export: DataFrame) -> DataFrame:
     small = broadcast_if_small(repeated)
     if small is repeated:
         return export.select(*columns).distinct()
-    single = export.join(small, "export_file", "left_anti").select(*columns)
+    single = with_parallelism_floor(
+        export.join(small, "export_file", "left_anti").select(*columns), source=export)
     copied = export.join(small, "export_file", "left_semi").select(*columns).distinct()
     return single.unionByName(copied)
 

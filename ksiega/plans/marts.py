@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ksiega.functions.accounts import vat_category
-from ksiega.plans.staging import staged_from_tables
+from ksiega.plans.staging import staged_copies_from_tables, staged_from_tables
 from ksiega.schemas import PL_MONEY
 from ksiega.sources.store import TableStore
 
@@ -95,13 +95,21 @@ def ap_payment_lines(stg: DataFrame, prefix: str = SUPPLIER_PREFIX) -> DataFrame
                      & F.col("debit_account").startswith(prefix))
 
 
-def mart_accounts_payable(stg: DataFrame, prefix: str = SUPPLIER_PREFIX) -> DataFrame:
+def latest_invoice_date(stg: DataFrame, prefix: str = SUPPLIER_PREFIX):
+    """The latest posting date of any supplier invoice line, as a scalar column."""
+    return ap_invoice_lines(stg, prefix).agg(F.max("posting_date")).scalar()
+
+
+def mart_accounts_payable(stg: DataFrame, prefix: str = SUPPLIER_PREFIX,
+                          as_of=None) -> DataFrame:
     """Each invoice line paired with every payment on its supplier account.
 
     Grain: invoice line x payment of the same account (or one row with no
     payment), so summing invoice amounts over rows double-counts by design.
     Unpaid lines age up to the latest invoice posting date, a scalar computed
     once and shipped to the tasks, so no single-partition window is needed.
+    ``as_of`` may supply that scalar from a cheaper source (copies of lines
+    do not change a maximum).
     The equi-join on the account shuffles both sides; adaptive execution
     splits a hot supplier's partition.
     """
@@ -117,7 +125,8 @@ def mart_accounts_payable(stg: DataFrame, prefix: str = SUPPLIER_PREFIX) -> Data
         F.col("posting_date").alias("payment_date"),
         F.col("amount_pln").alias("payment_amount_pln"),
     )
-    as_of = invoices.agg(F.max("invoice_date")).scalar()
+    if as_of is None:
+        as_of = invoices.agg(F.max("invoice_date")).scalar()
     paired = invoices.join(payments, invoices["credit_account"] == payments["supplier_account"],
                            "left")
     paid = F.col("payment_date").isNotNull()
@@ -201,8 +210,9 @@ def run_mart_pl_by_branch_month(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def run_mart_accounts_payable(spark: SparkSession, source_dir: str) -> DataFrame:
+    as_of = latest_invoice_date(staged_copies_from_tables(spark, source_dir))
     return _stored(spark, "mart_accounts_payable",
-                   mart_accounts_payable(staged_from_tables(spark, source_dir)))
+                   mart_accounts_payable(staged_from_tables(spark, source_dir), as_of=as_of))
 
 
 def run_mart_vat_summary(spark: SparkSession, source_dir: str) -> DataFrame:

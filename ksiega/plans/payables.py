@@ -17,8 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ksiega.plans.marts import ap_invoice_lines, ap_payment_lines, mart_accounts_payable
-from ksiega.plans.staging import staged_from_tables
+from ksiega.plans.marts import (
+    ap_invoice_lines, ap_payment_lines, latest_invoice_date, mart_accounts_payable,
+)
+from ksiega.plans.staging import staged_copies_from_tables, staged_from_tables
 from ksiega.sources.store import TableStore
 
 # Upper bounds (days, inclusive) of the aging buckets; older items are '90+'.
@@ -80,10 +82,10 @@ def mart_ap_aging(open_items: DataFrame, stg: DataFrame,
                   bounds: tuple[int, int, int] = AGING_BOUNDS) -> DataFrame:
     """Open invoice amounts per supplier account and age bucket.
 
-    Age counts from the latest posting date of any supplier invoice line, a
-    scalar computed once.
+    Age counts from the latest posting date of any supplier invoice line in
+    ``stg``, a scalar computed once (copies of lines in ``stg`` do not matter).
     """
-    as_of = ap_invoice_lines(stg).agg(F.max("posting_date")).scalar()
+    as_of = latest_invoice_date(stg)
     age = F.datediff(as_of, F.col("invoice_date"))
     b1, b2, b3 = bounds
     bucket = (F.when(F.col("invoice_date").isNull(), "unknown")
@@ -182,7 +184,8 @@ def run_ap_open_items(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_mart_ap_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the aging mart, replacing all rows."""
     stg = staged_from_tables(spark, source_dir, keep_trace=True)
-    return TableStore(spark).replace("mart_ap_aging", mart_ap_aging(ap_open_items(stg), stg))
+    aging = mart_ap_aging(ap_open_items(stg), staged_copies_from_tables(spark, source_dir))
+    return TableStore(spark).replace("mart_ap_aging", aging)
 
 
 def run_days_to_pay_by_supplier(spark: SparkSession, source_dir: str) -> DataFrame:

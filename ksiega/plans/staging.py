@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ksiega.functions.accounts import account_group, account_parent, document_category
 from ksiega.operators.joins import broadcast_if_small
-from ksiega.plans.loading import load_ledger
+from ksiega.plans.loading import export_as_raw_text, load_ledger, type_raw_text
 from ksiega.sources.store import TableStore
 from ksiega.sources.tables import read_account_chart, read_ledger_export
 
@@ -71,6 +71,16 @@ def staged_from_tables(spark: SparkSession, source_dir: str, keep_trace: bool =
     return staged if keep_trace else staged.select(*STG_COLUMNS)
 
 
+def staged_copies_from_tables(spark: SparkSession, source_dir: str,
+                              day_first: bool = True) -> DataFrame:
+    """Staged lines with redelivered copies still in: a plain scan, no shuffle.
+
+    Only for results that copies cannot change, such as a maximum date.
+    """
+    raw = type_raw_text(export_as_raw_text(read_ledger_export(spark, source_dir)), day_first)
+    return stage_lines(raw, read_account_chart(spark, source_dir)).select(*STG_COLUMNS)
+
+
 def seed_chart(chart: DataFrame, store: TableStore) -> DataFrame:
     """Store the chart of accounts as the enrichment dimension, replacing all rows."""
     return store.replace("chart_of_accounts", chart.select(

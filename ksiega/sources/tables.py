@@ -18,6 +18,20 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def with_parallelism_floor(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Spread rows over at least the session's default parallelism.
+
+    ``source`` is the scan ``df`` derives from without a shuffle (``df``
+    itself by default); its partition count is read without running
+    anything. A large input already splits into many partitions and is
+    returned as is; a scan of a few big row groups is spread round-robin so
+    that parsing, the expensive per-row work, uses every core.
+    """
+    floor = df.sparkSession.sparkContext.defaultParallelism
+    narrow = (source if source is not None else df).rdd.getNumPartitions() < floor
+    return df.repartition(floor) if narrow else df
+
+
 def read_ledger_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Journal lines as exported: one row per line of a delivered export file."""
     return spark.read.schema(LEDGER_EXPORT_SCHEMA).parquet(table_path(source_dir, "ledger_export"))
