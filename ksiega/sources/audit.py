@@ -43,8 +43,10 @@ class LoadAudit:
         self.spark = spark
         self.root = (root or warehouse_root(spark) + "/_audit").rstrip("/")
 
-    def _append(self, dataset: str, records: DataFrame) -> None:
-        records.coalesce(1).write.mode("append").json(f"{self.root}/{dataset}")
+    def _append(self, dataset: str, records: DataFrame, one_file: bool = False) -> None:
+        # Single-row reports go to one file; per-file records keep their partitions.
+        records = records.coalesce(1) if one_file else records
+        records.write.mode("append").json(f"{self.root}/{dataset}")
 
     def _read(self, dataset: str, schema: T.StructType) -> DataFrame:
         path = f"{self.root}/{dataset}"
@@ -54,7 +56,7 @@ class LoadAudit:
             return self.spark.createDataFrame([], schema)
 
     def append_reports(self, reports: DataFrame) -> None:
-        self._append("load_reports", reports.select(*LOAD_REPORT_SCHEMA.fieldNames()))
+        self._append("load_reports", reports.select(*LOAD_REPORT_SCHEMA.fieldNames()), one_file=True)
 
     def append_file_records(self, records: DataFrame) -> None:
         """Append file records; ``time`` is stamped when they are written."""

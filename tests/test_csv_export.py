@@ -83,3 +83,31 @@ def test_typed_lines_from_files(spark):
     row = ledger_from_files(files).first()
     assert (row.export_file, row.line_no, str(row.amount_pln_raw), row.counterparty_nip) == (
         "a.csv", 1, "1000.5000", "PL 101")
+
+
+def test_file_load_audits_every_file_and_raises_when_strict(spark):
+    import tempfile
+
+    import pytest
+
+    from ksiega.plans.files import ExportFileError, load_export_files
+    from ksiega.sources.audit import LoadAudit
+    from ksiega.sources.store import TableStore
+
+    root = tempfile.mkdtemp(prefix="run-files-", dir="/tmp")
+    store, audit = TableStore(spark, root), LoadAudit(spark, root + "/_audit")
+    files = _files(spark, {"ok.csv": HEADER + "\n" + LINE.format(opis="x"), "empty.csv": "",
+                           "header.csv": HEADER + "\n"})
+    stored = load_export_files(files, store, audit)
+    assert stored.count() == 1
+    with pytest.raises(ExportFileError) as failure:
+        load_export_files(files, store, audit, strict=True)
+    assert failure.value.count == 1 and failure.value.examples == [("empty.csv", "empty_file")]
+    records = audit.file_records().collect()
+    assert len(records) == 6
+    assert sorted({(r.file_name, r.status, r.error_type) for r in records}) == [
+        ("empty.csv", "error", "empty_file"), ("header.csv", "success", ""),
+        ("ok.csv", "success", "")]
+    # A header-only delivery leaves the stored table as it was.
+    load_export_files(_files(spark, {"header.csv": HEADER + "\n"}), store, audit)
+    assert TableStore(spark, root).read("raw_ledger").count() == 1
