@@ -33,7 +33,13 @@ CHECK_SCHEMA = T.StructType([
     T.StructField("passed", T.BooleanType()),
 ])
 _JOURNAL = "refresh_journal"
-_JOURNAL_SCHEMA = "run_id string, source string, step string"
+_JOURNAL_SCHEMA = "run_id string, source string, step string, table_version string"
+# The stored table each step writes; a resumed run trusts a done step only
+# while that table is still at the version the step wrote.
+STEP_TABLES = {"load": "raw_ledger", "seed": "chart_of_accounts",
+               "mart_pl_by_period": "mart_pl_by_period",
+               "mart_accounts_payable": "mart_accounts_payable",
+               "mart_vat_summary": "mart_vat_summary"}
 MARTS = ("mart_pl_by_period", "mart_accounts_payable", "mart_vat_summary")
 
 
@@ -57,18 +63,26 @@ class RefreshJournal:
         return self.store.read(_JOURNAL).collect()
 
     def resume_or_start(self, source: str) -> tuple[str, set[str]]:
-        """The latest unfinished run on ``source`` with its done steps, or a new run."""
-        runs: dict[str, set[str]] = {}
+        """The latest unfinished run on ``source`` with its still-valid done steps, or a new run."""
+        runs: dict[str, dict[str, str | None]] = {}
         for r in self._rows():
             if r.source == source:
-                runs.setdefault(r.run_id, set()).add(r.step)
+                runs.setdefault(r.run_id, {})[r.step] = r.table_version
         open_runs = sorted(rid for rid, steps in runs.items() if "finished" not in steps)
-        if open_runs:
-            return open_runs[-1], runs[open_runs[-1]]
-        return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}", set()
+        if not open_runs:
+            return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}", set()
+        run_id = open_runs[-1]
+        done = set()
+        for step, version in runs[run_id].items():
+            table = STEP_TABLES.get(step)
+            if table is None or self.store.version(table) == version:
+                done.add(step)
+        return run_id, done
 
     def mark(self, run_id: str, source: str, step: str) -> None:
-        row = self.store.spark.createDataFrame([(run_id, source, step)], _JOURNAL_SCHEMA)
+        table = STEP_TABLES.get(step)
+        version = self.store.version(table) if table else None
+        row = self.store.spark.createDataFrame([(run_id, source, step, version)], _JOURNAL_SCHEMA)
         self.store.append(_JOURNAL, row, batch=f"{run_id}/{step}")
 
 

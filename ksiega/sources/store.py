@@ -86,6 +86,11 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self._live(name))
 
+    def version(self, name: str) -> str | None:
+        """Identifier of the table's latest commit, or None if never written."""
+        live = self._live(name)
+        return max(e.seq for e in live) if live else None
+
     def batches(self, name: str) -> set[str]:
         """Keys of the batches appended since the last replace."""
         return {e.batch for e in self._live(name) if e.op == "append"}

@@ -92,6 +92,20 @@ def test_refresh_resumes_after_stop(spark, tables_dir):
                         ("mart_accounts_payable", marts.mart_accounts_payable),
                         ("mart_vat_summary", marts.mart_vat_summary)]:
         assert_same_rows(spark_rows(final.read(name)), spark_rows(build(stg)))
+    # A stop, then another job replaces the raw ledger: the resumed run loads again.
+    def stop_at_vat(step: str) -> None:
+        if step == "mart_vat_summary":
+            raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        refresh.refresh_reports(spark, tables_dir, TableStore(spark, root), audit,
+                                before_step=stop_at_vat)
+    TableStore(spark, root).replace("raw_ledger", raw.limit(3))
+    redone: list[str] = []
+    refresh.refresh_reports(spark, tables_dir, TableStore(spark, root), audit,
+                            before_step=redone.append)
+    assert redone == ["load", "mart_vat_summary", "finished"]
+    assert TableStore(spark, root).read("raw_ledger").count() == raw.count()
     # A later run starts afresh and runs every step.
     again: list[str] = []
     refresh.refresh_reports(spark, tables_dir, TableStore(spark, root), audit,
