@@ -13,6 +13,7 @@ the new snapshot replaces the table atomically.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -32,6 +33,12 @@ INCREMENTAL_TABLE = "raw_ledger_incremental"
 MERGED_TABLE = "raw_ledger_merged"
 
 
+def for_source(table: str, source_dir: str) -> str:
+    """Table name kept apart per source folder, so two inputs never feed one target."""
+    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{table}_{digest}"
+
+
 def arrival_cutoffs(export: DataFrame, batches: int = 4) -> list:
     """Export times splitting the files into about ``batches`` arrival batches (oldest first)."""
     per_file = export.groupBy("export_file").agg(F.min("exported_at").alias("t"))
@@ -97,9 +104,10 @@ def run_incremental_load_ledger(spark: SparkSession, source_dir: str, batches: i
     """Load ledger_export in arrival batches (by export time), then once more with nothing new."""
     export = read_ledger_export(spark, source_dir)
     store, audit = TableStore(spark), LoadAudit(spark)
+    table = for_source(INCREMENTAL_TABLE, source_dir)
     for cutoff in arrival_cutoffs(export, batches):
-        load_new_files(export, store, audit, until=cutoff)
-    final = load_new_files(export, store, audit)
+        load_new_files(export, store, audit, table=table, until=cutoff)
+    final = load_new_files(export, store, audit, table=table)
     return final.select(*RAW_LEDGER_SCHEMA.fieldNames())
 
 
@@ -107,12 +115,13 @@ def run_merge_raw_ledger_upsert(spark: SparkSession, source_dir: str, batches: i
     """Merge ledger_export into the stored table in arrival batches; returns its rows."""
     export = read_ledger_export(spark, source_dir)
     store = TableStore(spark)
+    table = for_source(MERGED_TABLE, source_dir)
     previous = None
     for cutoff in arrival_cutoffs(export, batches):
         part = export.where(F.col("exported_at") <= F.lit(cutoff))
         if previous is not None:
             part = part.where(F.col("exported_at") > F.lit(previous))
-        merge_batch(part, store)
+        merge_batch(part, store, table=table)
         previous = cutoff
-    return store.read(MERGED_TABLE).select(*RAW_LEDGER_SCHEMA.fieldNames())
+    return store.read(table).select(*RAW_LEDGER_SCHEMA.fieldNames())
 
