@@ -211,6 +211,34 @@ def invoice_vat_rates(stg: DataFrame) -> DataFrame:
         "implied_rate", F.col("vat_pln").cast("double") / F.col("net_pln").cast("double"))
 
 
+# The main bank account.
+CASH_ACCOUNT = "131"
+
+
+def cash_flow_by_month(stg: DataFrame, cash_account: str = CASH_ACCOUNT) -> DataFrame:
+    """Money in and out of the bank account per posting year and month.
+
+    Inflows are lines debiting the account, outflows lines crediting it; a
+    line on both sides moves nothing. Counterparty kind comes from the other
+    side's analytical segment (supplier, customer, or other).
+    """
+    d, c = F.col("debit_account"), F.col("credit_account")
+    lines = stg.where(F.col("posting_date").isNotNull() & ((d == cash_account) != (c == cash_account)))
+    other = F.when(d == cash_account, c).otherwise(d)
+    segment = F.split_part(other, F.lit("-"), F.lit(2))
+    kind = (F.when(segment == "DOSTAWCA", "supplier").when(segment == "KLIENT", "customer")
+            .otherwise("other"))
+    amount = F.col("amount_pln")
+    flows = lines.groupBy("posting_year", "posting_month_num", kind.alias("counterparty_kind")).agg(
+        F.coalesce(F.sum(F.when(d == cash_account, amount)), F.lit(0)).cast("decimal(30,4)")
+        .alias("inflow_pln"),
+        F.coalesce(F.sum(F.when(c == cash_account, amount)), F.lit(0)).cast("decimal(30,4)")
+        .alias("outflow_pln"),
+        F.count(F.lit(1)).alias("line_count"))
+    return flows.withColumn("net_pln", (F.col("inflow_pln") - F.col("outflow_pln"))
+                            .cast("decimal(31,4)"))
+
+
 def approx_amount_quantiles_by_account(stg: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 99th percentile of line amounts per debit parent account.
 
@@ -262,5 +290,9 @@ def run_invoice_vat_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return invoice_vat_rates(staged_from_tables(spark, source_dir))
 
 
+def run_cash_flow_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cash_flow_by_month(staged_from_tables(spark, source_dir))
+
+
 def run_approx_amount_quantiles_by_account(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_amount_quantiles_by_account(staged_from_tables(spark, source_dir))

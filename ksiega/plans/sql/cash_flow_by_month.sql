@@ -1,0 +1,15 @@
+-- needs: raw_ledger, stg_lines
+-- Bank inflows and outflows per posting year, month and counterparty kind.
+WITH lines AS (
+    SELECT posting_year, posting_month_num, amount_pln, debit_account = '131' AS inflow,
+        CASE WHEN debit_account = '131' THEN credit_account ELSE debit_account END AS other
+    FROM stg_lines
+    WHERE posting_date IS NOT NULL AND (debit_account = '131') <> (credit_account = '131')
+)
+SELECT posting_year, posting_month_num,
+    CASE split_part(other, '-', 2) WHEN 'DOSTAWCA' THEN 'supplier' WHEN 'KLIENT' THEN 'customer' ELSE 'other' END AS counterparty_kind,
+    CAST(coalesce(sum(amount_pln) FILTER (WHERE inflow), 0) AS DECIMAL(30, 4)) AS inflow_pln,
+    CAST(coalesce(sum(amount_pln) FILTER (WHERE NOT inflow), 0) AS DECIMAL(30, 4)) AS outflow_pln,
+    count(*) AS line_count,
+    CAST(coalesce(sum(amount_pln) FILTER (WHERE inflow), 0) - coalesce(sum(amount_pln) FILTER (WHERE NOT inflow), 0) AS DECIMAL(31, 4)) AS net_pln
+FROM lines GROUP BY ALL

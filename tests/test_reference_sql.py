@@ -79,6 +79,7 @@ CASES = {
     "top_suppliers_by_cost": lambda s: ledgers.top_suppliers_by_cost(s["stg"]),
     "currency_exposure_by_month": lambda s: ledgers.currency_exposure_by_month(s["stg"]),
     "invoice_vat_rates": lambda s: ledgers.invoice_vat_rates(s["stg"]),
+    "cash_flow_by_month": lambda s: ledgers.cash_flow_by_month(s["stg"]),
     "tax_id_validation": lambda s: parties.tax_id_validation(s["export"]),
     "counterparty_master": lambda s: parties.counterparty_master(s["raw"]),
     "counterparty_name_variants": lambda s: parties.counterparty_name_variants(s["export"]),
