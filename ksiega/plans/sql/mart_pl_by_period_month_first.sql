@@ -1,0 +1,34 @@
+-- needs: raw_ledger, stg_lines
+-- P&L per posting month number with dotted dates read month first when the first number is 12 or less.
+WITH texts AS (
+    SELECT DISTINCT export_file, line_no, coalesce(data_ks, '') AS dk FROM ledger_export
+), parts AS (
+    SELECT export_file, line_no,
+        regexp_extract(dk, '^(\d{1,2})\.(\d{1,2})\.(\d{4})(?: (\d{1,2}):(\d{2}))?$', ['a', 'b', 'y', 'h', 'mi']) AS dot,
+        regexp_extract(dk, '^(\d{4})-(\d{1,2})-(\d{1,2})(?: (\d{1,2}):(\d{2}))?$', ['y', 'm', 'd', 'h', 'mi']) AS iso
+    FROM texts
+), dates AS (
+    SELECT export_file, line_no, coalesce(
+        CASE WHEN dot.y <> '' AND coalesce(try_cast(nullif(dot.h, '') AS INT), 0) < 24
+                  AND coalesce(try_cast(nullif(dot.mi, '') AS INT), 0) < 60 THEN
+            CASE WHEN try_cast(dot.a AS INT) <= 12
+                 THEN try(make_date(try_cast(dot.y AS BIGINT), try_cast(dot.a AS BIGINT), try_cast(dot.b AS BIGINT)))
+                 ELSE try(make_date(try_cast(dot.y AS BIGINT), try_cast(dot.b AS BIGINT), try_cast(dot.a AS BIGINT))) END END,
+        CASE WHEN iso.y <> '' AND coalesce(try_cast(nullif(iso.h, '') AS INT), 0) < 24
+                  AND coalesce(try_cast(nullif(iso.mi, '') AS INT), 0) < 60
+             THEN try(make_date(try_cast(iso.y AS BIGINT), try_cast(iso.m AS BIGINT), try_cast(iso.d AS BIGINT))) END) AS posting_date
+    FROM parts
+), lines AS (
+    SELECT CAST(month(d.posting_date) AS INT) AS posting_month_num, s.account_category, s.amount_pln
+    FROM stg_lines s JOIN dates d USING (export_file, line_no)
+    WHERE s.document_category IN ('purchase_invoice', 'sales_invoice', 'bank_statement', 'credit_note')
+      AND s.debit_group <> '1' AND s.credit_group <> '1'
+), by_cat AS (
+    SELECT posting_month_num, account_category, round(sum(amount_pln), 2) AS total_pln FROM lines GROUP BY ALL
+)
+SELECT posting_month_num,
+    CAST(coalesce(sum(total_pln) FILTER (WHERE account_category = 'revenue'), 0) AS DECIMAL(28, 2)) AS total_revenue,
+    CAST(coalesce(sum(total_pln) FILTER (WHERE account_category = 'cost'), 0) AS DECIMAL(28, 2)) AS total_cost,
+    CAST(coalesce(sum(total_pln) FILTER (WHERE account_category = 'revenue'), 0)
+       - coalesce(sum(total_pln) FILTER (WHERE account_category = 'cost'), 0) AS DECIMAL(28, 2)) AS revenue_minus_cost
+FROM by_cat GROUP BY posting_month_num ORDER BY posting_month_num NULLS LAST

@@ -48,6 +48,8 @@ CASES = {
     "seed_chart_of_accounts": lambda s: s["chart"],
     "mart_pl_by_period": lambda s: marts.mart_pl_by_period(s["stg"]),
     "mart_pl_by_year_month": lambda s: marts.mart_pl_by_year_month(s["stg"]),
+    "mart_pl_by_period_month_first": lambda s: marts.mart_pl_by_period(
+        staging.stage_lines(loading.load_ledger(s["export"], day_first=False), s["chart"])),
     "mart_pl_by_branch_month": lambda s: marts.mart_pl_by_branch_month(s["stg_traced"]),
     "mart_vat_summary": lambda s: marts.mart_vat_summary(s["stg"]),
     "mart_vat_by_year_month": lambda s: marts.mart_vat_by_year_month(s["stg"]),
@@ -93,7 +95,7 @@ CASES = {
     "days_outstanding_rows": lambda s: payables.approx_days_outstanding_quantiles(
         marts.mart_accounts_payable(s["stg"])).select("credit_account", "rows"),
 }
-ORDERED = {"mart_pl_by_period", "mart_pl_by_year_month"}
+ORDERED = {"mart_pl_by_period", "mart_pl_by_year_month", "mart_pl_by_period_month_first"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
