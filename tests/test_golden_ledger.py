@@ -134,3 +134,21 @@ def test_staging_columns(export, chart):
     assert x2.debit_account_parent is None and x2.credit_group == ""
     n1 = stg.where(F.col("document_number") == "N1").first()
     assert n1.is_correction is True
+
+
+def test_payables_checks_without_pairs_match_the_mart(spark, chart):
+    # Made-up variant: one invoice line without a document number, paid twice.
+    rows = golden_rows(False)
+    blank_doc = list(rows[0])
+    blank_doc[3] = None
+    stg = staged(frame(spark, rows + [tuple(blank_doc[:1]) + (99,) + tuple(blank_doc[2:])]), chart)
+    stg = stg.withColumn("document_number", F.when(F.col("document_number") == "",
+                                                    F.lit(None)).otherwise(F.col("document_number")))
+    from_pairs = checks.mart_checks(marts.mart_pl_by_period(stg), marts.mart_accounts_payable(stg),
+                                    marts.mart_vat_summary(stg)).collect()
+    from_lines = checks.mart_checks(marts.mart_pl_by_period(stg), None,
+                                    marts.mart_vat_summary(stg), stg=stg).collect()
+    assert sorted(map(tuple, from_pairs)) == sorted(map(tuple, from_lines))
+    payables = [r for r in from_lines if r.table_name == "mart_accounts_payable"]
+    assert [(r.check_name, r.failures) for r in sorted(payables)] == [
+        ("accepted_values", 0), ("not_null", 2)]
