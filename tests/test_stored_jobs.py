@@ -202,3 +202,25 @@ def test_stream_sink_exactly_once_across_replays(spark):
         marts.mart_pl_by_year_month(stg))
     alerts = streams.stream_redelivery_alerts(final).collect()
     assert [(a.export_file, a.copies, a.lines) for a in alerts] == [("gl_b001_202101_1.csv", 2, 9)]
+
+
+def test_daily_totals_drop_lines_later_than_the_allowance(spark):
+    root = _fresh("daily")
+    landing = os.path.join(root, "landing")
+    first = [export_row("gl_b001_202101_1.csv", i, f"D{i}", "FV", day, "401", "210-DOSTAWCA-1",
+                        amount, "PLN")
+             for i, (day, amount) in enumerate([("01.01.2021", "10"), ("05.01.2021", "20"),
+                                                ("01.03.2021", "30")], 1)]
+    second = [export_row("gl_b001_202102_1.csv", 1, "E1", "FV", "20.02.2021", "401",
+                         "210-DOSTAWCA-1", "7", "PLN", exported_at=dt.datetime(2021, 3, 2))]
+    third = [export_row("gl_b001_202101_2.csv", 1, "F1", "FV", "05.01.2021", "401",
+                        "210-DOSTAWCA-1", "5", "PLN", exported_at=dt.datetime(2021, 5, 1))]
+    for rows in (first, second, third):
+        frame(spark, rows).coalesce(1).write.parquet(landing, mode="append")
+    closed = streams.run_daily_totals(streams.read_export_stream(spark, landing),
+                                      TableStore(spark, root), os.path.join(root, "checkpoint"),
+                                      lateness_days=35)
+    got = sorted((r.posting_day, str(r.total_pln), r.lines) for r in closed.collect())
+    # The 5 PLN line for 5 January arrives after the day closed and is dropped;
+    # days within 35 days of the latest posting stay open.
+    assert got == [(dt.date(2021, 1, 1), "10.0000", 1), (dt.date(2021, 1, 5), "20.0000", 1)]
