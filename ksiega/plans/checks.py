@@ -43,6 +43,18 @@ RESULT_COLUMNS = ["table_name", "check_name", "column_name", "failures", "passed
 
 # -- single checks ------------------------------------------------------------
 
+def check_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is NULL ('' passes)."""
+    return df.where(F.col(column).isNull())
+
+
+def check_accepted_values(df: DataFrame, column: str, values: list[str]) -> DataFrame:
+    """Distinct non-NULL values of ``column`` outside ``values`` (exact text), with row counts."""
+    text = F.col(column).cast("string")
+    return (df.where(text.isNotNull() & ~text.isin(values))
+            .groupBy(text.alias("value")).agg(F.count(F.lit(1)).alias("rows")))
+
+
 def check_double_entry(stg: DataFrame, tolerance: float = BALANCE_TOLERANCE) -> DataFrame:
     """Documents whose debit-side and credit-side PLN totals differ by more than ``tolerance``.
 

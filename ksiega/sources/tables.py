@@ -42,6 +42,12 @@ def read_account_chart(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(CHART_SCHEMA).parquet(table_path(source_dir, "account_chart"))
 
 
+def read_chart_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A chart of accounts kept as a comma-separated UTF-8 file with a header; codes stay text."""
+    return (spark.read.schema(CHART_SCHEMA).option("header", "true").option("encoding", "UTF-8")
+            .option("mode", "FAILFAST").csv(path))
+
+
 def read_export_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered export files as whole text bodies, one row per file."""
     return spark.read.schema(EXPORT_TEXT_TABLE_SCHEMA).parquet(table_path(source_dir, "export_text"))

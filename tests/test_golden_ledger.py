@@ -152,3 +152,22 @@ def test_payables_checks_without_pairs_match_the_mart(spark, chart):
     payables = [r for r in from_lines if r.table_name == "mart_accounts_payable"]
     assert [(r.check_name, r.failures) for r in sorted(payables)] == [
         ("accepted_values", 0), ("not_null", 2)]
+
+
+def test_single_checks(export, chart):
+    stg = staged(export, chart)
+    assert [r.document_number for r in checks.check_not_null(stg, "posting_date").collect()] == ["X4"]
+    bad = checks.check_accepted_values(stg, "currency", ["PLN", "EUR", "USD", "GBP", "CHF"]).collect()
+    assert [(r.value, r.rows) for r in bad] == [("JPY", 1)]
+
+
+def test_chart_from_csv(spark, tmp_path):
+    from ksiega.sources.tables import read_chart_csv
+
+    path = tmp_path / "chart.csv"
+    path.write_text("account_code,account_name,account_category,account_type\n"
+                    "222-1,Output VAT,vat,output_vat\n401,Materials,cost,operating_expense\n",
+                    encoding="utf-8")
+    rows = [tuple(r) for r in read_chart_csv(spark, str(path)).collect()]
+    assert rows == [("222-1", "Output VAT", "vat", "output_vat"),
+                    ("401", "Materials", "cost", "operating_expense")]
