@@ -200,10 +200,12 @@ def check_suite(stg: DataFrame, pl: DataFrame, ap: DataFrame | None, vat: DataFr
 # -- jobs over a folder of delivered tables -----------------------------------
 
 def run_check_double_entry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents whose debit-side and credit-side PLN totals differ by more than ``tolerance``."""
     return check_double_entry(staged_from_tables(spark, source_dir))
 
 
 def run_check_vat_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly input/output VAT gaps above ``bound``; only the gap is returned."""
     return check_vat_bounds(mart_vat_summary(staged_from_tables(spark, source_dir)))
 
 

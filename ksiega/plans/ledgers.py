@@ -255,44 +255,55 @@ def approx_amount_quantiles_by_account(stg: DataFrame, accuracy: int = 10000) ->
 # -- jobs over a folder of delivered tables -----------------------------------
 
 def run_trial_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Debit and credit turnover and balance per exact account, with parent and category."""
     return trial_balance(staged_from_tables(spark, source_dir), read_account_chart(spark, source_dir))
 
 
 def run_trial_balance_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly turnover per parent account with the closing balance carried forward."""
     return trial_balance_by_period(staged_from_tables(spark, source_dir))
 
 
 def run_account_running_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every posting to every account in order, with the account's running balance."""
     return account_running_balance(raw_from_tables(spark, source_dir))
 
 
 def run_counterparty_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Turnover, balance and last activity of every supplier and customer account."""
     return counterparty_balances(staged_from_tables(spark, source_dir))
 
 
 def run_revenue_by_customer_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net sales and line count per customer account, posting year and month."""
     return revenue_by_customer_month(staged_from_tables(spark, source_dir))
 
 
 def run_top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``n`` customer accounts with the highest net sales in each posting year."""
     return top_customers_by_revenue(staged_from_tables(spark, source_dir))
 
 
 def run_top_suppliers_by_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``n`` supplier accounts with the highest invoiced costs in each posting year."""
     return top_suppliers_by_cost(staged_from_tables(spark, source_dir))
 
 
 def run_currency_exposure_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Foreign-currency lines, amounts and implied average rate per month and currency."""
     return currency_exposure_by_month(staged_from_tables(spark, source_dir))
 
 
 def run_invoice_vat_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Implied VAT rate of each purchase and sales invoice: VAT lines over net lines."""
     return invoice_vat_rates(staged_from_tables(spark, source_dir))
 
 
 def run_cash_flow_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money in and out of the bank account per posting year and month."""
     return cash_flow_by_month(staged_from_tables(spark, source_dir))
 
 
 def run_approx_amount_quantiles_by_account(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 99th percentile of line amounts per debit parent account."""
     return approx_amount_quantiles_by_account(staged_from_tables(spark, source_dir))

@@ -188,6 +188,7 @@ def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 
 def run_mart_pl_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """P&L per posting month number, years merged, sorted by month (NULL last)."""
     stored = _stored(spark, "mart_pl_by_period",
                      mart_pl_by_period(staged_from_tables(spark, source_dir)))
     return stored.orderBy(F.col("posting_month_num").asc_nulls_last())
@@ -199,6 +200,7 @@ def run_mart_pl_by_period_month_first(spark: SparkSession, source_dir: str) -> D
 
 
 def run_mart_pl_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """P&L per posting year and month, sorted by year then month (NULLs last)."""
     stored = _stored(spark, "mart_pl_by_year_month",
                      mart_pl_by_year_month(staged_from_tables(spark, source_dir)))
     return stored.orderBy(F.col("posting_year").asc_nulls_last(),
@@ -206,23 +208,28 @@ def run_mart_pl_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def run_mart_pl_by_branch_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """P&L per branch (from the export file name), posting year and month."""
     return mart_pl_by_branch_month(staged_from_tables(spark, source_dir, keep_trace=True))
 
 
 def run_mart_accounts_payable(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each invoice line paired with every payment on its supplier account."""
     as_of = latest_invoice_date(staged_copies_from_tables(spark, source_dir))
     return _stored(spark, "mart_accounts_payable",
                    mart_accounts_payable(staged_from_tables(spark, source_dir), as_of=as_of))
 
 
 def run_mart_vat_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """VAT per posting month number and category, years merged; unrounded sums."""
     return _stored(spark, "mart_vat_summary",
                    mart_vat_summary(staged_from_tables(spark, source_dir)))
 
 
 def run_mart_vat_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """VAT per posting year, month and category."""
     return mart_vat_by_year_month(staged_from_tables(spark, source_dir))
 
 
 def run_payables_fanout_by_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows the payables mart holds per supplier account, without building the pairs."""
     return payables_fanout_by_supplier(staged_from_tables(spark, source_dir))

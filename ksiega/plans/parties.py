@@ -123,6 +123,7 @@ def approx_heavy_counterparties(export: DataFrame, share: float = HEAVY_SHARE) -
 # -- jobs over a folder of delivered tables -----------------------------------
 
 def run_tax_id_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct normalised tax ID: kind, NIP checksum, lines and distinct names."""
     return tax_id_validation(read_ledger_export(spark, source_dir))
 
 
@@ -133,16 +134,20 @@ def run_counterparty_master(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_counterparty_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tax IDs written with two or more distinct names, with the sorted variants."""
     return counterparty_name_variants(read_ledger_export(spark, source_dir))
 
 
 def run_counterparty_entity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group tax IDs into entities linked through shared (folded) names."""
     return counterparty_entity_resolution(read_ledger_export(spark, source_dir))
 
 
 def run_approx_distinct_counterparties_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct tax IDs active per posting year and month (HyperLogLog++)."""
     return approx_distinct_counterparties_by_month(raw_from_tables(spark, source_dir))
 
 
 def run_approx_heavy_counterparties(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tax IDs (blank included) on at least ``share`` of all export lines, with line counts."""
     return approx_heavy_counterparties(read_ledger_export(spark, source_dir))

@@ -178,6 +178,7 @@ def approx_days_outstanding_quantiles(ap_mart: DataFrame, accuracy: int = 10000)
 # -- jobs over a folder of delivered tables -----------------------------------
 
 def run_ap_open_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per invoice: gross, paid by payments naming its number, open amount and status."""
     return ap_open_items(staged_from_tables(spark, source_dir, keep_trace=True))
 
 
@@ -189,13 +190,16 @@ def run_mart_ap_aging(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_days_to_pay_by_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per supplier account: paid invoices and days from invoice to its last payment."""
     return days_to_pay_by_supplier(ap_open_items(staged_from_tables(spark, source_dir, keep_trace=True)))
 
 
 def run_settle_payments_fifo(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Settle each supplier's payments against its invoices, oldest invoice first."""
     return settle_payments_fifo(staged_from_tables(spark, source_dir))
 
 
 def run_approx_days_outstanding_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of days outstanding per supplier account."""
     return approx_days_outstanding_quantiles(
         mart_accounts_payable(staged_from_tables(spark, source_dir)))

@@ -219,49 +219,64 @@ def run_rejected_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_unmapped_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts whose parent is missing or not in the chart, with the lines they hide."""
     return unmapped_accounts(staged_from_tables(spark, source_dir),
                              read_account_chart(spark, source_dir))
 
 
 def run_redelivered_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export files delivered more than once: copies = rows / distinct line numbers."""
     return redelivered_files(read_ledger_export(spark, source_dir))
 
 
 def run_identical_line_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sets of two or more identical lines (all 17 fields equal), copies removed first."""
     return identical_line_groups(read_ledger_export(spark, source_dir))
 
 
 def run_period_mismatch_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines whose accounting period differs from their posting month."""
     return period_mismatch_lines(raw_from_tables(spark, source_dir))
 
 
 def run_late_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines entered ``min_days`` or more after their posting date."""
     return late_entries(raw_from_tables(spark, source_dir))
 
 
 def run_fx_rate_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Foreign-currency lines whose PLN amount differs from amount x rate by more than the
+    tolerance.
+    """
     return fx_rate_consistency(raw_from_tables(spark, source_dir))
 
 
 def run_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs, blanks, distinct values and longest value of each of the 17 export fields."""
     return column_profile(read_ledger_export(spark, source_dir))
 
 
 def run_document_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per document number: lines, types, posting range, totals, faults."""
     return document_summary(raw_from_tables(spark, source_dir))
 
 
 def run_load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per export file: rows received, lines loaded, staged and dropped, NULL posting dates."""
     return load_reconciliation(read_ledger_export(spark, source_dir))
 
 
 def run_document_type_counts_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and distinct documents per accounting period and raw document type."""
     return document_type_counts_by_month(raw_text_from_tables(spark, source_dir))
 
 
 def run_late_supplement_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per late supplementary file (name ending '_2.csv'): lag behind its regular file, lines, PLN.
+    """
     return late_supplement_impact(read_ledger_export(spark, source_dir))
 
 
 def run_monthly_activity_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, documents and late lines entered per login and entry month."""
     return monthly_activity_by_user(raw_from_tables(spark, source_dir))

@@ -35,4 +35,5 @@ def sample_lines_for_audit(raw: DataFrame, n: int = SAMPLE_PER_STRATUM,
 
 
 def run_sample_lines_for_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Draw min(n, stratum size) lines from every (document type, posting year) stratum."""
     return sample_lines_for_audit(raw_from_tables(spark, source_dir))
