@@ -1,4 +1,4 @@
-"""Connected components of a two-sided graph by iterated min-label propagation."""
+"""Connected components by alternating star contractions."""
 
 from __future__ import annotations
 
@@ -8,32 +8,57 @@ from pyspark.sql import functions as F
 from ksiega.session import ensure_checkpoint_dir
 
 
+def components_of_links(links: DataFrame) -> DataFrame:
+    """Label every linked node with the smallest node of its component.
+
+    ``links`` has two columns of one ordered type; each row connects its two
+    nodes. Returns (node, component) for all nodes that occur in a link to
+    another node. Each round hooks a node's larger neighbours, then its smaller
+    ones, onto the smallest node in sight, so the number of rounds grows with
+    the logarithm of the longest chain. Rounds are checkpointed to the
+    session's checkpoint folder: a lost executor costs one round only.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    a, b = links.columns
+    edges = (links.where(F.col(a) != F.col(b))
+             .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component"))
+             .distinct().checkpoint())
+    state = None
+    while True:
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first()
+        if now == state or now[0] == 0:
+            return edges
+        state = now
+        edges = _hook_smaller(_hook_larger(edges)).checkpoint()
+
+
+def _hook_larger(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of the node and its neighbours."""
+    both = edges.union(edges.select("component", "node")).toDF("via", "other")
+    lowest = both.groupBy("via").agg(F.min("other").alias("low"))
+    return (both.where("other > via").join(lowest, "via")
+            .select(F.col("other").alias("node"), F.least("low", "via").alias("component"))
+            .distinct())
+
+
+def _hook_smaller(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    lowest = edges.groupBy("node").agg(F.min("component").alias("low"))
+    moved = (edges.join(lowest, "node").where("component > low")
+             .select(F.col("component").alias("node"), F.col("low").alias("component")))
+    return lowest.toDF("node", "component").union(moved).distinct()
+
+
 def connected_components(nodes: DataFrame, links: DataFrame, node_col: str,
                          via_col: str) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` holds one row per node; ``links`` pairs nodes with connectors
-    (``via_col``), and nodes sharing a connector are connected. Each round
-    sends the smallest label of every connector's nodes back to those nodes;
-    rounds repeat until no label changes, so the result is exact whatever the
-    component's diameter. Each round is checkpointed to the session's
-    checkpoint folder so the lineage stays one round deep and a lost executor
-    only recomputes the current round.
+    (``via_col``), and nodes sharing a connector are connected: each is linked
+    to the connector's smallest node.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    links = links.select(node_col, via_col).checkpoint()
-    labels = nodes.select(node_col, F.col(node_col).alias("component")).checkpoint()
-    while True:
-        via_min = (links.join(labels, node_col).groupBy(via_col)
-                   .agg(F.min("component").alias("via_label")))
-        reached = (links.join(via_min, via_col).groupBy(node_col)
-                   .agg(F.min("via_label").alias("reached")))
-        step = labels.join(reached, node_col, "left").select(
-            node_col,
-            F.least("component", F.coalesce("reached", "component")).alias("component"),
-            (F.coalesce(F.col("reached"), F.col("component")) < F.col("component")).alias("moved"),
-        ).checkpoint()
-        moved = step.where("moved").limit(1).count()
-        labels = step.select(node_col, "component")
-        if moved == 0:
-            return labels
+    links = links.select(node_col, via_col)
+    firsts = links.groupBy(via_col).agg(F.min(node_col).alias("first_node"))
+    labels = components_of_links(links.join(firsts, via_col).select(node_col, "first_node"))
+    return (nodes.join(labels, nodes[node_col] == labels["node"], "left")
+            .select(nodes[node_col], F.coalesce("component", node_col).alias("component")))
