@@ -21,15 +21,15 @@ MARKS = re.compile(r"^((?:\s{0,3}>)+) ?")
 ATTRIBUTION = re.compile(r"(wrote|schrieb|escribió|a écrit|napisał|napisała)\s*:\s*$")
 
 
-def _key(passages: list[str]) -> int | None:
+def _key(passages: list[str]) -> str | None:
     """Hash of passages from the newest to the oldest; None if the newest is blank."""
     plain = [" ".join(p.lower().split()) for p in passages]
     while plain and not plain[-1]:
         plain.pop()
-    return xxhash.xxh3_64_intdigest("\0".join(plain)) - 2**63 if plain and plain[0] else None
+    return xxhash.xxh3_128_hexdigest("\0".join(plain)) if plain and plain[0] else None
 
 
-def parse_quotes(text: str | None) -> tuple[str | None, int | None, int | None, int | None, int | None]:
+def parse_quotes(text: str | None) -> tuple[str | None, ...]:
     """Split a message: own text, its hashes with and without quotes, the same of the quoted message."""
     if text is None:
         return None, None, None, None, None
@@ -53,7 +53,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     quoted, or else whose own text is. It must be earlier (a smaller
     message_id), so links never form a circle.
     """
-    parsed = per_text(messages, parse_quotes, "own string, whole long, body long, quoted_whole long, quoted_body long",
+    parsed = per_text(messages, parse_quotes, "own string, whole string, body string, quoted_whole string, quoted_body string",
                       ("message_id",)).checkpoint()
     # One row per hash, summed up before the shuffle: a common text is no hot key.
     originals = {kind: parsed.where(f"{kind} is not null").groupBy(F.col(kind).alias(f"quoted_{kind}"))
