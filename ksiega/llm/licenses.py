@@ -49,8 +49,9 @@ def _shingles(words: Column) -> Column:
     return F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice(words, i, SHINGLE_WORDS), " ")))
 
 
-def _shingle_hash(words: Column, start: Column) -> Column:
-    return F.xxhash64(*[F.get(words, start + k) for k in range(SHINGLE_WORDS)])
+def _shingle_hash(codes: Column, start: Column) -> Column:
+    """Hash of the shingle that starts at a place, from the hashes of its words."""
+    return F.xxhash64(*[F.get(codes, start + k) for k in range(SHINGLE_WORDS)])
 
 
 def scan(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
@@ -64,29 +65,34 @@ def scan(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame
     spark = docs.sparkSession
     templates = (spark.createDataFrame(notices, "license string, notice string")
                  .withColumn("template_words", _words(F.col("notice")))
+                 .withColumn("codes", F.transform("template_words", lambda w: F.xxhash64(w)))
                  .withColumn("template", _shingles(F.col("template_words"))))
     bands = templates.select("license", "notice", "template", F.size("template_words").alias("length"), F.explode(
         F.transform(F.sequence(F.lit(0), F.size("template_words") - SHINGLE_WORDS),
-                    lambda i: _shingle_hash(F.col("template_words"), i))).alias("shingle"))
+                    lambda i: _shingle_hash(F.col("codes"), i))).alias("shingle"))
     rows = bands.select("length", *[F.xxhash64("shingle", F.lit(b)).alias(f"band{b}") for b in range(BANDS)]).collect()
     reach = max(row.length for row in rows)
 
-    start, words, hashes = F.col("start"), F.col("words"), F.col("hashes")
-    # Exploding the one list of words makes it a column, else each use would split the text again.
-    pair = (docs.select("doc_id", F.explode(F.array(_words(F.col("text")))).alias("words"))
+    start, words = F.col("start"), F.col("words")
+    # Exploding a list of one makes its value a column; else each use would compute it again.
+    read = (docs.select("doc_id", F.explode(F.array(_words(F.col("text")))).alias("words"))
             .where(F.size("words") >= SHINGLE_WORDS)
-            .select("doc_id", "words", F.transform(F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS),
-                                                   lambda i: _shingle_hash(words, i)).alias("hashes"))
-            .select("doc_id", "words", "hashes", F.posexplode("hashes").alias("start", "left"))
-            .select("doc_id", "words", "start", "left",
-                    F.coalesce(F.get(hashes, start + 1), F.col("left")).alias("right")))
+            .select("doc_id", "words", F.transform("words", lambda w: F.xxhash64(w)).alias("codes")))
+    pair = (read.select("doc_id", "words", "codes", F.explode(
+                F.sequence(F.lit(0), F.size("codes") - SHINGLE_WORDS)).alias("start"))
+            .select("doc_id", "words", "start", F.explode(F.array(F.struct(
+                _shingle_hash(F.col("codes"), start).alias("left"),
+                _shingle_hash(F.col("codes"), F.least(start + 1, F.size("codes") - SHINGLE_WORDS)).alias("right"))))
+                .alias("pair"))
+            .select("doc_id", "words", "start", "pair.left", "pair.right"))
     lowest = [F.least(F.xxhash64("left", F.lit(b)), F.xxhash64("right", F.lit(b))) for b in range(BANDS)]
     hit = F.lit(False)
     for b, low in enumerate(lowest):
         hit = hit | low.isin([row[f"band{b}"] for row in rows])
     near = F.slice(words, F.greatest(start - reach + 1, F.lit(1)), 2 * reach + SHINGLE_WORDS)
-    windows = pair.where(hit).select("doc_id", near.alias("near"), F.explode(F.array(*[
-        F.struct(F.lit(b).alias("band"), low.alias("key")) for b, low in enumerate(lowest)])).alias("b"))
+    windows = (pair.select("doc_id", "words", "start", F.explode(F.when(hit, F.array(*[
+        F.struct(F.lit(b).alias("band"), low.alias("key")) for b, low in enumerate(lowest)]))).alias("b"))
+        .select("doc_id", near.alias("near"), "b"))
     keys = bands.select("license", "notice", "template", F.explode(F.array(*[
         F.struct(F.lit(b).alias("band"), F.xxhash64("shingle", F.lit(b)).alias("key"))
         for b in range(BANDS)])).alias("b")).distinct()

@@ -2,7 +2,7 @@
 
 A passage is removed where a 50-byte string also starts in an earlier document.
 Equal strings are brought together through anchors: of each 50-byte window the
-16-byte piece with the smallest hash, which equal windows share. Anchors found
+24-byte piece with the smallest hash, which equal windows share. Anchors found
 in one document only are set aside; windows of the others, joined into short
 contexts, go to the task that owns their anchor. There a Burrows-Wheeler
 transform of the contexts is searched breadth first: intervals of suffixes with
@@ -25,10 +25,12 @@ from ksiega.llm.exchange import corpus_counts, in_batches, joined_answers, slice
 from ksiega.session import ensure_checkpoint_dir
 
 MIN_BYTES = 50
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 24
 CHUNK = 1 << 20
 # UTF-8 texts never hold this byte.
 SEPARATOR = 0xFF
+# Contexts take many times their size while they are searched, so tasks get small slices of them.
+SLICES_PER_BATCH = 8
 NO_DOCUMENT = np.iinfo(np.int64).max
 REPORT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
@@ -46,11 +48,11 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for low in range(0, windows, CHUNK):
         part = data[low:min(low + CHUNK, windows) + MIN_BYTES - 1]
         pieces = len(part) - ANCHOR_BYTES + 1
-        left = np.ndarray((pieces,), "<u8", part, 0, (1,)) * np.uint64(0x9E3779B97F4A7C15)
-        right = np.ndarray((pieces,), "<u8", part, 8, (1,)) * np.uint64(0xC2B2AE3D27D4EB4F)
-        hashes = (left ^ left >> np.uint64(31)) + (right ^ right >> np.uint64(29))
-        hashes *= np.uint64(0x165667B19E3779F9)
-        hashes ^= hashes >> np.uint64(32)
+        hashes = np.zeros(pieces, np.uint64)
+        for at in range(0, ANCHOR_BYTES, 8):
+            hashes ^= np.ndarray((pieces,), "<u8", part, at, (1,))
+            hashes *= np.uint64(0x9E3779B97F4A7C15)
+            hashes ^= hashes >> np.uint64(32)
         # The position in the low bits makes the first of equal hashes the smallest.
         least = hashes & ~np.uint64((1 << 21) - 1) | np.arange(pieces, dtype=np.uint64)
         width, wanted = 1, MIN_BYTES - ANCHOR_BYTES + 1
@@ -234,7 +236,8 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     def ask(frame: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         if not len(frame):
             return pd.DataFrame({"slice": [], "batch": [], "contexts": [], "firsts": []})
-        return Contexts(frame, joined_answers(answers, "totals", np.uint32)).packed(int(frame["batch"].iloc[0]), n)
+        return Contexts(frame, joined_answers(answers, "totals", np.uint32)).packed(
+            int(frame["batch"].iloc[0]), n * SLICES_PER_BATCH)
 
     def cut(key: tuple, frame: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         packed = answers[answers["answers"].map(len) > 0]
