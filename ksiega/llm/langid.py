@@ -176,7 +176,7 @@ def train(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> La
     held = rows[::5] if len(rows) >= 50 else []
     fitted = [row for i, row in enumerate(rows) if not held or i % 5]
     weights = train_ftrl(fitted, len(languages))
-    scores = np.array([v @ weights[u] for u, v, _ in held]).reshape(-1, len(languages))
+    scores = np.array([v @ weights[u] for u, v, _ in held]).reshape(len(held), len(languages))
     return LanguageModel(languages, idf, weights, calibrate(scores, np.array([r[2] for r in held], int)))
 
 
