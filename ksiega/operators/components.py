@@ -60,5 +60,6 @@ def connected_components(nodes: DataFrame, links: DataFrame, node_col: str,
     links = links.select(node_col, via_col)
     firsts = links.groupBy(via_col).agg(F.min(node_col).alias("first_node"))
     labels = components_of_links(links.join(firsts, via_col).select(node_col, "first_node"))
-    return (nodes.join(labels, nodes[node_col] == labels["node"], "left")
-            .select(nodes[node_col], F.coalesce("component", node_col).alias("component")))
+    labels = labels.toDF("linked_node", "component")
+    return (nodes.join(labels, nodes[node_col] == labels["linked_node"], "left")
+            .select(nodes[node_col], F.coalesce(labels["component"], nodes[node_col]).alias("component")))

@@ -117,8 +117,9 @@ def run_merge_raw_ledger_upsert(spark: SparkSession, source_dir: str, batches: i
     store = TableStore(spark)
     table = for_source(MERGED_TABLE, source_dir)
     previous = None
-    for cutoff in arrival_cutoffs(export, batches):
-        part = export.where(F.col("exported_at") <= F.lit(cutoff))
+    # The last batch has no end: files delivered again later belong to it.
+    for cutoff in [*arrival_cutoffs(export, batches)[:-1], None]:
+        part = export if cutoff is None else export.where(F.col("exported_at") <= F.lit(cutoff))
         if previous is not None:
             part = part.where(F.col("exported_at") > F.lit(previous))
         merge_batch(part, store, table=table)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ksiega.functions.parsing import parse_decimal, parse_timestamp
 from ksiega.operators.joins import broadcast_if_small
-from ksiega.plans.loading import LINE_KEY, lines_once, raw_from_tables, raw_text_from_tables
+from ksiega.plans.loading import LINE_KEY, lines_once, raw_from_tables
 from ksiega.plans.staging import staged_from_tables
 from ksiega.schemas import DOCUMENT_CATEGORIES, EXPORT_FIELDS, KNOWN_CURRENCIES
 from ksiega.sources.store import TableStore
@@ -97,11 +97,15 @@ def fx_rate_consistency(raw: DataFrame, tolerance_pln: float = FX_TOLERANCE_PLN)
     """Foreign-currency lines whose PLN amount differs from amount x rate by more than the tolerance.
 
     The product and the gap are exact: operands are narrowed so that Spark's
-    decimal arithmetic keeps all 10 fractional digits.
+    decimal arithmetic keeps all 10 fractional digits. Where a rate or product
+    is too large for that, the gap is computed in floating point, so no line is lost.
     """
     implied = (F.col("amount_original_raw").cast("decimal(20,4)")
                * F.col("exchange_rate_raw").try_cast("decimal(17,6)"))
-    gap = (F.col("amount_pln_raw").cast("decimal(37,10)") - implied.try_cast("decimal(37,10)"))
+    exact = (F.col("amount_pln_raw").cast("decimal(37,10)") - implied.try_cast("decimal(37,10)"))
+    rough = (F.col("amount_pln_raw").cast("double")
+             - F.col("amount_original_raw").cast("double") * F.col("exchange_rate_raw").cast("double"))
+    gap = F.coalesce(exact.cast("decimal(38,10)"), rough.try_cast("decimal(38,10)"))
     foreign = raw.where((~F.col("currency").eqNullSafe("PLN"))
                         & F.col("amount_original_raw").isNotNull()
                         & F.col("amount_pln_raw").isNotNull()
@@ -111,8 +115,8 @@ def fx_rate_consistency(raw: DataFrame, tolerance_pln: float = FX_TOLERANCE_PLN)
         F.col("amount_original_raw").alias("amount_original"),
         F.col("exchange_rate_raw").alias("exchange_rate"),
         F.col("amount_pln_raw").alias("amount_pln"),
-        gap.cast("decimal(38,10)").alias("gap"),
-    ).where(F.abs(F.col("gap")) > F.lit(tolerance_pln))
+        gap.alias("gap"), rough.alias("rough"),
+    ).where(F.coalesce(F.abs("gap") > F.lit(tolerance_pln), F.abs("rough") > F.lit(tolerance_pln))).drop("rough")
 
 
 def column_profile(export: DataFrame) -> DataFrame:
@@ -171,11 +175,11 @@ def load_reconciliation(export: DataFrame) -> DataFrame:
         "null_posting_dates")
 
 
-def document_type_counts_by_month(raw_text: DataFrame) -> DataFrame:
-    """Lines and distinct documents per accounting period and raw document type."""
-    return raw_text.groupBy("accounting_period", "document_type").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.count_distinct("document_number").alias("document_count"))
+def document_type_counts_by_month(export: DataFrame) -> DataFrame:
+    """Lines and distinct documents per accounting period and document type, as exported (NULL stays NULL)."""
+    return lines_once(export).groupBy(
+        F.col("okres_ks").alias("accounting_period"), F.col("typ_dok").alias("document_type")).agg(
+        F.count(F.lit(1)).alias("line_count"), F.count_distinct("nr_dok").alias("document_count"))
 
 
 def late_supplement_impact(export: DataFrame) -> DataFrame:
@@ -268,7 +272,7 @@ def run_load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_document_type_counts_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines and distinct documents per accounting period and raw document type."""
-    return document_type_counts_by_month(raw_text_from_tables(spark, source_dir))
+    return document_type_counts_by_month(read_ledger_export(spark, source_dir))
 
 
 def run_late_supplement_impact(spark: SparkSession, source_dir: str) -> DataFrame:

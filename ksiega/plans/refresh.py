@@ -2,8 +2,8 @@
 
 Every stored table is replaced atomically, so a stop at any point leaves each
 table with either its previous or its new complete contents. A journal
-records the steps each run completed; a rerun on the same input resumes at
-the first step not yet done. The marts are rebuilt only when all staging
+records the steps each run completed; a rerun on the same, unchanged input
+resumes at the first step not yet done and repeats all that follow. The marts are rebuilt only when all staging
 checks pass; otherwise they keep their previous contents and the mart checks
 are reported as not run.
 """
@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ksiega.plans.checks import BALANCE_TOLERANCE, VAT_BOUND, mart_checks, staging_checks
@@ -86,6 +87,20 @@ class RefreshJournal:
         self.store.append(_JOURNAL, row, batch=f"{run_id}/{step}")
 
 
+def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """The folder with a digest of its input files' paths, sizes and times of change.
+
+    A run is resumed only on the same input; new or changed files start a new one.
+    """
+    digests = []
+    for table in ("ledger_export", "account_chart"):
+        files = spark.read.parquet(f"{source_dir}/{table}.parquet").select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        n, total = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+        digests.append(f"{n}:{total}")
+    return f"{source_dir}#{'/'.join(digests)}"
+
+
 def refresh_reports(spark: SparkSession, source_dir: str, store: TableStore | None = None,
                     audit: LoadAudit | None = None, bound: float = VAT_BOUND,
                     tolerance: float = BALANCE_TOLERANCE, raise_on_failure: bool = True,
@@ -98,15 +113,17 @@ def refresh_reports(spark: SparkSession, source_dir: str, store: TableStore | No
     store = store or TableStore(spark)
     audit = audit or LoadAudit(spark)
     journal = RefreshJournal(store)
-    run_id, done = journal.resume_or_start(source_dir)
+    source = input_fingerprint(spark, source_dir)
+    run_id, done = journal.resume_or_start(source)
 
     def step(name: str, work: Callable[[], object]) -> None:
         if name in done:
             return
+        done.clear()  # whatever follows was built on what this step replaces
         if before_step:
             before_step(name)
         work()
-        journal.mark(run_id, source_dir, name)
+        journal.mark(run_id, source, name)
 
     step("load", lambda: store_raw_ledger(read_ledger_export(spark, source_dir), store, audit))
     step("seed", lambda: seed_chart(read_account_chart(spark, source_dir), store))
@@ -126,7 +143,7 @@ def refresh_reports(spark: SparkSession, source_dir: str, store: TableStore | No
         mart_rows = [(r.table_name, r.check_name, r.column_name, None, None) for r in not_run]
     if before_step:
         before_step("finished")
-    journal.mark(run_id, source_dir, "finished")
+    journal.mark(run_id, source, "finished")
     results = spark.createDataFrame([tuple(r) for r in staged_rows] + [tuple(r) for r in mart_rows],
                                     CHECK_SCHEMA)
     failed = [r for r in staged_rows + mart_rows if r[4] is False]

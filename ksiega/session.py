@@ -45,10 +45,15 @@ def warehouse_root(spark: SparkSession) -> str:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
-    ``spark.checkpoint.dir`` is read from the session. When it is unset the
-    warehouse folder stands in, which is shared storage on a cluster too.
+    ``spark.checkpoint.dir`` is read from the session. On one machine the
+    warehouse folder stands in when it is unset; a cluster must name a folder
+    that all its executors share.
     """
-    root = _conf(spark, "spark.checkpoint.dir") or (warehouse_root(spark) + "/_checkpoints")
+    root = _conf(spark, "spark.checkpoint.dir")
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = warehouse_root(spark) + "/_checkpoints"
     return root.rstrip("/")
 
 

@@ -8,6 +8,7 @@ plain queryable dataset.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,7 +53,7 @@ class LoadAudit:
         path = f"{self.root}/{dataset}"
         try:
             return self.spark.read.schema(schema).json(path)
-        except Exception:  # no record yet: an empty dataset of the right shape
+        except AnalysisException:  # no record yet: an empty dataset of the right shape
             return self.spark.createDataFrame([], schema)
 
     def append_reports(self, reports: DataFrame) -> None:
@@ -64,7 +65,7 @@ class LoadAudit:
         self._append("file_loads", stamped.select(*FILE_LOAD_SCHEMA.fieldNames()))
 
     def record_error(self, file_name: str, error: BaseException) -> None:
-        row = [(file_name, "error", type(error).__name__, str(error)[:2000])]
+        row = [(file_name, "error", type(error).__name__, str(error))]
         schema = "file_name string, status string, error_type string, message string"
         self.append_file_records(self.spark.createDataFrame(row, schema))
 

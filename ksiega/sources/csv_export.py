@@ -18,18 +18,17 @@ from pyspark.sql import functions as F
 
 from ksiega.schemas import EXPORT_HEADERS, RAW_FIELDS
 
-# Most fields a line may carry; values beyond the header's columns are ignored.
-MAX_FIELDS = 40
-_CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
-                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_FIELDS_SCHEMA = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
 _QUOTED = r'"(?:[^"]++|"")*+"'
+# With a separator put before the line, each match is one field, quoted or not.
+_FIELD = rf";({_QUOTED}(?=;|\z)|[^;]*+)"
 
 
 def _fields(line: Column) -> Column:
-    """Array of the line's field texts (quotes removed); missing fields are NULL."""
-    parsed = F.from_csv(line, _FIELDS_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+    """Array of all field texts of a line, however many; quotes removed."""
+    found = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD), 1)
+    return F.transform(found, lambda f: F.when(
+        f.rlike(rf"^{_QUOTED}\z"), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')))
+        .otherwise(f))
 
 
 def _field_count(line: Column) -> Column:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -25,6 +26,8 @@ def scratch() -> str:
 
 @pytest.fixture(scope="session")
 def spark(scratch):
+    # Python workers import the package from here, wherever the tests are started.
+    os.environ["PYTHONPATH"] = os.pathsep.join([str(Path(__file__).parents[1]), os.environ.get("PYTHONPATH", "")])
     session = (SparkSession.builder.master("local[*]").appName("ksiega-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")

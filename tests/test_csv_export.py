@@ -111,3 +111,14 @@ def test_file_load_audits_every_file_and_raises_when_strict(spark):
     # A header-only delivery leaves the stored table as it was.
     load_export_files(_files(spark, {"header.csv": HEADER + "\n"}), store, audit)
     assert TableStore(spark, root).read("raw_ledger").count() == 1
+
+
+def test_wide_file_keeps_every_field(spark):
+    """47 columns, the export's own ones last (made up for the test)."""
+    from ksiega.schemas import EXPORT_HEADERS
+    extra = [f"X{i}" for i in range(30)]
+    body = ";".join([*extra, *EXPORT_HEADERS]) + "\n" + ";".join(
+        ["x"] * 30 + ['"a;""b"""'] + [f"v{i}" for i in range(1, 17)])
+    from ksiega.sources.csv_export import scan_export_files
+    row = scan_export_files(spark.createDataFrame([("wide.csv", body)], "file_name string, body string")).first()
+    assert list(row)[2:] == ['a;"b"'] + [f"v{i}" for i in range(1, 17)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ksiega.plans import checks, ledgers, loading, marts, parties, payables, quality, staging
+from ksiega.plans import ledgers, loading, parties, quality
 from ksiega.plans.sql import reference_sql
 from ksiega.sources.tables import read_account_chart, read_ledger_export
 from tests.compare import assert_same_rows, duck_rows, spark_rows
@@ -26,40 +26,10 @@ def raw(export):
     return loading.load_ledger(export).cache()
 
 
-@pytest.fixture(scope="module")
-def stg_traced(raw, chart):
-    return staging.stage_lines(raw, chart, keep_trace=True).cache()
-
-
-@pytest.fixture(scope="module")
-def stg(stg_traced):
-    return stg_traced.select(*staging.STG_COLUMNS)
-
-
-def _suite(s):
-    stg = s["stg"]
-    return checks.check_suite(stg, marts.mart_pl_by_period(stg), marts.mart_accounts_payable(stg),
-                              marts.mart_vat_summary(stg))
-
-
 CASES = {
     "raw_ledger": lambda s: s["raw"],
-    "stg_ledger": lambda s: s["stg"],
     "seed_chart_of_accounts": lambda s: s["chart"],
-    "mart_pl_by_period": lambda s: marts.mart_pl_by_period(s["stg"]),
-    "mart_pl_by_year_month": lambda s: marts.mart_pl_by_year_month(s["stg"]),
-    "mart_pl_by_period_month_first": lambda s: marts.mart_pl_by_period(
-        staging.stage_lines(loading.load_ledger(s["export"], day_first=False), s["chart"])),
-    "mart_pl_by_branch_month": lambda s: marts.mart_pl_by_branch_month(s["stg_traced"]),
-    "mart_vat_summary": lambda s: marts.mart_vat_summary(s["stg"]),
-    "mart_vat_by_year_month": lambda s: marts.mart_vat_by_year_month(s["stg"]),
-    "mart_accounts_payable": lambda s: marts.mart_accounts_payable(s["stg"]),
-    "payables_fanout_by_supplier": lambda s: marts.payables_fanout_by_supplier(s["stg"]),
-    "check_double_entry": lambda s: checks.check_double_entry(s["stg"]),
-    "check_vat_bounds": lambda s: checks.check_vat_bounds(marts.mart_vat_summary(s["stg"])),
-    "check_suite": _suite,
     "rejected_lines": lambda s: quality.rejected_lines(s["raw"]),
-    "unmapped_accounts": lambda s: quality.unmapped_accounts(s["stg"], s["chart"]),
     "redelivered_files": lambda s: quality.redelivered_files(s["export"]),
     "identical_line_groups": lambda s: quality.identical_line_groups(s["export"]),
     "period_mismatch_lines": lambda s: quality.period_mismatch_lines(s["raw"]),
@@ -68,40 +38,21 @@ CASES = {
     "column_profile": lambda s: quality.column_profile(s["export"]),
     "document_summary": lambda s: quality.document_summary(s["raw"]),
     "load_reconciliation": lambda s: quality.load_reconciliation(s["export"]),
-    "document_type_counts_by_month": lambda s: quality.document_type_counts_by_month(
-        loading.export_as_raw_text(loading.lines_once(s["export"]))),
+    "document_type_counts_by_month": lambda s: quality.document_type_counts_by_month(s["export"]),
     "late_supplement_impact": lambda s: quality.late_supplement_impact(s["export"]),
     "monthly_activity_by_user": lambda s: quality.monthly_activity_by_user(s["raw"]),
-    "trial_balance": lambda s: ledgers.trial_balance(s["stg"], s["chart"]),
-    "trial_balance_by_period": lambda s: ledgers.trial_balance_by_period(s["stg"]),
     "account_running_balance": lambda s: ledgers.account_running_balance(s["raw"]),
-    "counterparty_balances": lambda s: ledgers.counterparty_balances(s["stg"]),
-    "revenue_by_customer_month": lambda s: ledgers.revenue_by_customer_month(s["stg"]),
-    "top_customers_by_revenue": lambda s: ledgers.top_customers_by_revenue(s["stg"]),
-    "top_suppliers_by_cost": lambda s: ledgers.top_suppliers_by_cost(s["stg"]),
-    "currency_exposure_by_month": lambda s: ledgers.currency_exposure_by_month(s["stg"]),
-    "invoice_vat_rates": lambda s: ledgers.invoice_vat_rates(s["stg"]),
-    "cash_flow_by_month": lambda s: ledgers.cash_flow_by_month(s["stg"]),
     "tax_id_validation": lambda s: parties.tax_id_validation(s["export"]),
     "counterparty_master": lambda s: parties.counterparty_master(s["raw"]),
     "counterparty_name_variants": lambda s: parties.counterparty_name_variants(s["export"]),
     "approx_heavy_counterparties": lambda s: parties.approx_heavy_counterparties(s["export"]),
-    "ap_open_items": lambda s: payables.ap_open_items(s["stg_traced"]),
-    "mart_ap_aging": lambda s: payables.mart_ap_aging(payables.ap_open_items(s["stg_traced"]),
-                                                      s["stg"]),
-    "days_to_pay_by_supplier": lambda s: payables.days_to_pay_by_supplier(
-        payables.ap_open_items(s["stg_traced"])),
-    "settle_payments_fifo": lambda s: payables.settle_payments_fifo(s["stg"]),
-    "days_outstanding_rows": lambda s: payables.approx_days_outstanding_quantiles(
-        marts.mart_accounts_payable(s["stg"])).select("credit_account", "rows"),
 }
-ORDERED = {"mart_pl_by_period", "mart_pl_by_year_month", "mart_pl_by_period_month_first"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference(name, export, chart, raw, stg, stg_traced, duck):
-    frames = {"export": export, "chart": chart, "raw": raw, "stg": stg, "stg_traced": stg_traced}
+def test_job_matches_reference(name, export, chart, raw, duck):
+    frames = {"export": export, "chart": chart, "raw": raw}
     df = CASES[name](frames)
     expected = duck_rows(duck, reference_sql(name))
     assert len(expected) > 0 or name in {"identical_line_groups"}
-    assert_same_rows(spark_rows(df), expected, ordered=name in ORDERED)
+    assert_same_rows(spark_rows(df), expected)

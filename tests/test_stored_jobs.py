@@ -104,7 +104,7 @@ def test_refresh_resumes_after_stop(spark, tables_dir):
     redone: list[str] = []
     refresh.refresh_reports(spark, tables_dir, TableStore(spark, root), audit,
                             before_step=redone.append)
-    assert redone == ["load", "mart_vat_summary", "finished"]
+    assert redone == ["load", "seed", *refresh.MARTS, "finished"]
     assert TableStore(spark, root).read("raw_ledger").count() == raw.count()
     # A later run starts afresh and runs every step.
     again: list[str] = []
@@ -224,3 +224,27 @@ def test_daily_totals_drop_lines_later_than_the_allowance(spark):
     # The 5 PLN line for 5 January arrives after the day closed and is dropped;
     # days within 35 days of the latest posting stay open.
     assert got == [(dt.date(2021, 1, 1), "10.0000", 1), (dt.date(2021, 1, 5), "20.0000", 1)]
+
+
+def test_refresh_starts_over_on_new_input(spark, tables_dir, tmp_path):
+    """A run stopped on the old input is not resumed once another file has arrived."""
+    root, folder = _fresh("refresh-input"), str(tmp_path)
+    export = spark.read.parquet(f"{tables_dir}/ledger_export.parquet").limit(500)
+    export.write.parquet(f"{folder}/ledger_export.parquet")
+    spark.read.parquet(f"{tables_dir}/account_chart.parquet").write.parquet(f"{folder}/account_chart.parquet")
+    audit = LoadAudit(spark, f"{root}/audit")
+
+    def stop(step: str) -> None:
+        if step == "mart_pl_by_period":
+            raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        refresh.refresh_reports(spark, folder, TableStore(spark, root), audit, before_step=stop)
+    before = TableStore(spark, root).read("raw_ledger").count()
+    export.limit(1).withColumn("export_file", F.lit("late.csv")).write.mode("append").parquet(
+        f"{folder}/ledger_export.parquet")
+    steps: list[str] = []
+    refresh.refresh_reports(spark, folder, TableStore(spark, root), audit, before_step=steps.append,
+                            raise_on_failure=False)
+    assert steps[0] == "load"
+    assert TableStore(spark, root).read("raw_ledger").count() == before + 1
