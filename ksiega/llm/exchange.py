@@ -21,9 +21,9 @@ ANSWERS = "batch long, slice int, totals binary, distinct_keys long, total long,
 SLICE_ROW = -1
 
 
-def in_batches(docs: DataFrame, *columns: str) -> tuple[DataFrame, int]:
+def in_batches(docs: DataFrame, *columns: str, docs_per_batch: int = DOCS_PER_BATCH) -> tuple[DataFrame, int]:
     """Select ``columns`` with a column ``batch``; returns it with the number of batches."""
-    n = max(1, -(-docs.count() // DOCS_PER_BATCH))
+    n = max(1, -(-docs.count() // docs_per_batch))
     return docs.select(*columns, F.pmod(F.xxhash64("doc_id"), F.lit(n)).alias("batch")), n
 
 

@@ -29,8 +29,9 @@ ANCHOR_BYTES = 24
 CHUNK = 1 << 20
 # UTF-8 texts never hold this byte.
 SEPARATOR = 0xFF
-# Contexts take many times their size while they are searched, so tasks get small slices of them.
-SLICES_PER_BATCH = 8
+# Contexts take many times their size while they are searched, so batches and slices are small.
+SLICES_PER_BATCH = 2
+DOCS_PER_BATCH = 1_024
 NO_DOCUMENT = np.iinfo(np.int64).max
 REPORT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
@@ -229,7 +230,7 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     empty; an empty table gives no rows; only doc_id and text are read.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    batches, n = in_batches(docs, "doc_id", "text")
+    batches, n = in_batches(docs, "doc_id", "text", docs_per_batch=DOCS_PER_BATCH)
     totals = corpus_counts(batches, n, _count_anchors).where("batch >= 0").select(
         "batch", "slice", "totals").checkpoint()
 
