@@ -64,7 +64,9 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             least = np.minimum(least[:width - wanted], least[wanted - width:])
         at = (least & np.uint64((1 << 21) - 1)).astype(np.int64)
         first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
-        found.append((first + low, np.diff(first, append=len(at)), hashes[at[first]]))
+        # Anchors have small hashes; mixed anew, they spread evenly over the slices.
+        keys = hashes[at[first]] * np.uint64(0xC2B2AE3D27D4EB4F)
+        found.append((first + low, np.diff(first, append=len(at)), keys ^ keys << np.uint64(32)))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
