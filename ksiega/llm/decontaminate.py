@@ -5,6 +5,10 @@ of every document is a query against it: block-max WAND skips items whose best
 possible score stays under the threshold, and what it retrieves is confirmed by
 the overlap of both the item's question and its answer. Scores are divided by
 the item's score against itself, so one threshold serves short and long items.
+
+Common words alone never lift an item to the threshold. Bounds for all passages
+of a text are therefore added up at once from the postings of rarer words, and
+only passages that can reach the threshold are searched.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -27,6 +32,8 @@ MIN_OVERLAP = 0.8
 MIN_SCORE = 0.6
 K1, B = 1.2, 0.75
 POSTINGS_PER_BLOCK = 16
+# The most that an item's common words may add to its score.
+COMMON_SHARE = 0.35
 # Items are indexed, shipped and searched in parts of at most this many characters.
 INDEX_CHARS = 20_000_000
 
@@ -70,12 +77,30 @@ class ItemIndex:
             own = sum(impact.values())
             for word, score in impact.items():
                 found[word].append((i, score / own))
+        # Words in many items come last; those from n_rare on are the common ones.
+        common = self._common_words(found)
+        found = {w: found[w] for w in sorted(found, key=lambda w: w in common)}
+        self.n_rare = len(found) - len(common)
         self.terms = {word: t for t, word in enumerate(found)}
         self.ids = [[i for i, _ in postings] for postings in found.values()]
         self.scores = [[s for _, s in postings] for postings in found.values()]
         self.block_tops = [[max(s[k:k + POSTINGS_PER_BLOCK]) for k in range(0, len(s), POSTINGS_PER_BLOCK)]
                            for s in self.scores]
-        self.tops = np.array([max(s) for s in self.scores] + [0.0])  # the last: words outside the index
+        self.tops = [max(s) for s in self.scores]
+        rare = range(self.n_rare)
+        self.rare_ends = np.cumsum([0] + [len(self.ids[t]) for t in rare])
+        self.rare_ids = np.array([i for t in rare for i in self.ids[t]], np.int64)
+        self.rare_scores = np.array([s for t in rare for s in self.scores[t]], float)
+
+    @staticmethod
+    def _common_words(found: dict[str, list[tuple[int, float]]]) -> set[str]:
+        """The most frequent words that together stay within COMMON_SHARE of every item."""
+        common, used = set(), Counter()
+        for word in sorted(found, key=lambda w: -len(found[w])):
+            if all(used[i] + score <= COMMON_SHARE for i, score in found[word]):
+                common.add(word)
+                used.update(dict(found[word]))
+        return common
 
     def search(self, terms: list[int], least: float) -> list[tuple[int, float]]:
         """All items scoring at least ``least`` for the distinct query terms, by block-max WAND."""
@@ -107,6 +132,21 @@ class ItemIndex:
             for t in inside:
                 at[t] = bisect_left(self.ids[t], after, at[t])
 
+    def _promising(self, terms: np.ndarray, step: int, least: float) -> list[int]:
+        """Numbers of the passages, two steps long each, in which an item can score ``least``."""
+        at = np.flatnonzero(terms < self.n_rare)
+        begin = self.rare_ends[terms[at]]
+        sizes = self.rare_ends[terms[at] + 1] - begin
+        posting = np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
+        last = max(0, -(-len(terms) // step) - 2)
+        # A word is in the passage that begins with its step and in the one before.
+        passage = np.concatenate((np.repeat(at // step, sizes), np.repeat(at // step - 1, sizes)))
+        real = (passage >= 0) & (passage <= last)
+        posting = np.tile(posting, 2)[real]
+        pairs, place = np.unique(passage[real] * len(self.items) + self.rare_ids[posting], return_inverse=True)
+        bounds = np.bincount(place, self.rare_scores[posting], len(pairs))
+        return np.unique(pairs[bounds >= least - COMMON_SHARE - 1e-9] // len(self.items)).tolist()
+
     def leaks(self, text: str | None, least: float = MIN_SCORE) -> list[tuple[int, float, float, float]]:
         """Confirmed items in a whole text: item_id, score, question and answer overlap.
 
@@ -117,20 +157,14 @@ class ItemIndex:
         if not words or not self.items:
             return []
         outside = len(self.terms)
-        terms = np.fromiter((self.terms.get(w, outside) for w in words), np.int64, len(words))
-        reach = np.concatenate(([0.0], np.cumsum(self.tops[terms])))
+        terms = np.fromiter(map(self.terms.get, words, repeat(outside)), np.int64, len(words))
         step = max(32, self.longest)
-        starts = np.arange(0, max(1, len(words) - step), step)
-        stops = np.minimum(starts + 2 * step, len(words))
         best: dict[int, tuple[int, float, float, float]] = {}
-        # A passage whose terms can't reach the threshold together needs no search.
-        for k in np.flatnonzero(reach[stops] - reach[starts] >= least - 1e-9):
-            query = np.unique(terms[starts[k]:stops[k]])
-            query = query[query < outside]
-            if self.tops[query].sum() < least:
-                continue
-            passage = words[starts[k]:stops[k]]
-            for i, score in self.search(query.tolist(), least):
+        for k in self._promising(terms, step, least):
+            start, stop = k * step, (k + 2) * step
+            query = np.unique(terms[start:stop])
+            passage = words[start:stop]
+            for i, score in self.search(query[query < outside].tolist(), least):
                 item_id, question, answer = self.items[i]
                 row = (item_id, float(score), overlap(question, passage), overlap(answer, passage))
                 if min(row[2:]) >= MIN_OVERLAP and row > best.get(i, ()):
