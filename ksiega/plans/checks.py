@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ksiega.plans.marts import (
     ap_invoice_lines, ap_payment_lines, mart_pl_by_period, mart_vat_summary,
 )
-from ksiega.plans.staging import staged_from_tables
+from ksiega.plans.staging import staged_from_tables, staged_once_from_tables
 from ksiega.schemas import DOCUMENT_CATEGORIES, KNOWN_CURRENCIES, OTHER_CATEGORY, VAT_CATEGORIES
 
 # Largest document imbalance (PLN) the double-entry check tolerates.
@@ -211,5 +211,5 @@ def run_check_vat_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """All 23 checks over the delivered tables; the payables pairs are never built."""
-    stg = staged_from_tables(spark, source_dir)
+    stg = staged_once_from_tables(spark, source_dir)
     return check_suite(stg, mart_pl_by_period(stg), None, mart_vat_summary(stg))

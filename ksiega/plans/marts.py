@@ -6,7 +6,7 @@ delivered tables, store the mart (replacing all rows) and return it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ksiega.functions.accounts import vat_category
@@ -181,6 +181,21 @@ def mart_vat_by_year_month(stg: DataFrame) -> DataFrame:
     return vat_totals(vat_lines(stg), ["posting_year", "posting_month_num"])
 
 
+def vat_return_by_year_month(vat: DataFrame) -> DataFrame:
+    """Monthly VAT return in whole zloty from VAT per year, month and category.
+
+    Output and input VAT are each rounded, halves away from zero, before the
+    payable balance is taken. Lines without a posting date form a month of their own.
+    """
+    def filed(categories: Column) -> Column:
+        return F.round(F.coalesce(F.sum(F.when(categories, F.col("total_vat"))), F.lit(0)), 0).cast("decimal(38,0)")
+
+    return (vat.groupBy("posting_year", "posting_month_num")
+            .agg(filed(F.col("vat_category").startswith("output")).alias("output_vat"),
+                 filed(F.col("vat_category") == "input").alias("input_vat"))
+            .withColumn("payable", (F.col("output_vat") - F.col("input_vat")).cast("decimal(38,0)")))
+
+
 # -- jobs over a folder of delivered tables -----------------------------------
 
 def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -230,6 +245,11 @@ def run_mart_vat_by_year_month(spark: SparkSession, source_dir: str) -> DataFram
     return mart_vat_by_year_month(staged_from_tables(spark, source_dir))
 
 
+def run_vat_return_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Output VAT, input VAT and the payable balance per year and month, as filed."""
+    return vat_return_by_year_month(mart_vat_by_year_month(staged_from_tables(spark, source_dir)))
+
+
 def run_payables_fanout_by_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows the payables mart holds per supplier account, without building the pairs."""
     return payables_fanout_by_supplier(staged_from_tables(spark, source_dir))

@@ -14,13 +14,16 @@ volume of lines, so it can travel as one array per account.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ksiega.plans.marts import (
     ap_invoice_lines, ap_payment_lines, latest_invoice_date, mart_accounts_payable,
 )
-from ksiega.plans.staging import staged_copies_from_tables, staged_from_tables
+from ksiega.plans.loading import raw_from_tables
+from ksiega.plans.staging import (
+    staged_copies_from_tables, staged_from_tables, staged_once_from_tables,
+)
 from ksiega.sources.store import TableStore
 
 # Upper bounds (days, inclusive) of the aging buckets; older items are '90+'.
@@ -29,7 +32,11 @@ AGING_BOUNDS = (30, 60, 90)
 
 def open_invoices(stg: DataFrame) -> DataFrame:
     """Invoices: (document_number, credit_account) of supplier invoice lines."""
-    return ap_invoice_lines(stg).groupBy("document_number", "credit_account").agg(
+    return _invoices_of(ap_invoice_lines(stg))
+
+
+def _invoices_of(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("document_number", "credit_account").agg(
         F.max("invoice_number").alias("invoice_number"),
         F.min("posting_date").alias("invoice_date"),
         F.sum("amount_pln").cast("decimal(30,4)").alias("gross_pln"))
@@ -63,8 +70,11 @@ def payment_matches(invoices: DataFrame, payments: DataFrame) -> DataFrame:
 
 def ap_open_items(stg_traced: DataFrame) -> DataFrame:
     """Per invoice: gross, paid by payments naming its number, open amount and status."""
-    invoices = open_invoices(stg_traced)
-    matches = payment_matches(invoices, ap_payment_lines(stg_traced))
+    return _open_items(open_invoices(stg_traced), ap_payment_lines(stg_traced))
+
+
+def _open_items(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    matches = payment_matches(invoices, payments)
     paid = matches.groupBy("document_number", "credit_account").agg(
         F.sum("payment_pln").alias("paid"),
         F.max("payment_date").alias("last_payment_date"))
@@ -85,7 +95,10 @@ def mart_ap_aging(open_items: DataFrame, stg: DataFrame,
     Age counts from the latest posting date of any supplier invoice line in
     ``stg``, a scalar computed once (copies of lines in ``stg`` do not matter).
     """
-    as_of = latest_invoice_date(stg)
+    return _aged(open_items, latest_invoice_date(stg), bounds)
+
+
+def _aged(open_items: DataFrame, as_of: Column, bounds: tuple[int, int, int]) -> DataFrame:
     age = F.datediff(as_of, F.col("invoice_date"))
     b1, b2, b3 = bounds
     bucket = (F.when(F.col("invoice_date").isNull(), "unknown")
@@ -98,6 +111,57 @@ def mart_ap_aging(open_items: DataFrame, stg: DataFrame,
         F.count(F.lit(1)).alias("invoice_count"))
 
 
+def customer_aging(stg_traced: DataFrame, bounds: tuple[int, int, int] = AGING_BOUNDS) -> DataFrame:
+    """Open sales-invoice amounts per customer account and age bucket.
+
+    An invoice is the receivable (200-KLIENT-x) plus its output VAT, which is
+    posted to the customer's tax account (220-KLIENT-x). Receipts reduce the
+    invoices whose number their description names.
+    """
+    debit, credit = F.col("debit_account"), F.col("credit_account")
+    account = (F.when(debit.startswith("200-KLIENT-"), debit)
+               .when((debit == "222-1") & credit.startswith("220-KLIENT-"),
+                     F.concat(F.lit("200"), F.substring(credit, 4, 2**31 - 1))))
+    lines = (stg_traced.where(F.col("document_category") == "sales_invoice")
+             .withColumn("credit_account", account).where("credit_account is not null"))
+    receipts = (stg_traced.where((F.col("document_category") == "bank_statement")
+                                 & credit.startswith("200-KLIENT-"))
+                .withColumn("debit_account", credit))
+    as_of = lines.agg(F.max("posting_date")).scalar()
+    return _aged(_open_items(_invoices_of(lines), receipts), as_of, bounds).withColumnRenamed(
+        "credit_account", "account")
+
+
+def payment_exceptions(raw: DataFrame) -> DataFrame:
+    """Bank payments to suppliers whose description names none of the supplier's invoices."""
+    known = (raw.where((F.col("document_type") == "FV") & F.col("invoice_number").rlike(r"(?U)\S"))
+             .select(F.lit("").alias("document_number"), "credit_account", "invoice_number").distinct())
+    payments = raw.where((F.col("document_type") == "WB") & F.col("debit_account").startswith("210")).select(
+        "export_file", "line_no", "document_number", F.col("posting_date_raw").cast("date").alias("posting_date"),
+        "debit_account", "counterparty_name", F.col("amount_pln_raw").alias("amount_pln"), "description")
+    named = payment_matches(known, payments).select("export_file", "line_no")
+    return payments.join(named, ["export_file", "line_no"], "left_anti").withColumnRenamed(
+        "debit_account", "supplier_account")
+
+
+def duplicate_purchase_invoices(stg: DataFrame) -> DataFrame:
+    """Supplier invoices booked under several document numbers.
+
+    Invoice numbers are compared by their letters and digits in upper case.
+    """
+    folded = F.upper(F.regexp_replace("invoice_number", r"[^\p{L}\p{Nd}]", ""))
+    documents = (ap_invoice_lines(stg).withColumn("folded_number", folded)
+                 .where((F.col("folded_number") != "") & F.col("document_number").rlike(r"(?U)\S"))
+                 .groupBy("credit_account", "folded_number", "document_number")
+                 .agg(F.sum("amount_pln").alias("gross")))
+    return (documents.groupBy("credit_account", "folded_number")
+            .agg(F.count(F.lit(1)).alias("document_count"),
+                 F.array_sort(F.collect_list("document_number")).alias("documents"),
+                 F.sum("gross").cast("decimal(30,4)").alias("gross_pln"),
+                 (F.min("gross") == F.max("gross")).alias("same_amount"))
+            .where("document_count > 1"))
+
+
 def days_to_pay_by_supplier(open_items: DataFrame) -> DataFrame:
     """Per supplier account: paid invoices and days from invoice to its last payment."""
     paid = open_items.where((F.col("status") == "paid") & F.col("invoice_date").isNotNull()
@@ -189,6 +253,22 @@ def run_mart_ap_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     return TableStore(spark).replace("mart_ap_aging", aging)
 
 
+def run_customer_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the receivables aging mart, replacing all rows."""
+    stg = staged_once_from_tables(spark, source_dir, keep_trace=True)
+    return TableStore(spark).replace("customer_aging", customer_aging(stg))
+
+
+def run_payment_exceptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier payments to match by hand: their description names no known invoice."""
+    return payment_exceptions(raw_from_tables(spark, source_dir))
+
+
+def run_duplicate_purchase_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier invoices that were probably booked more than once."""
+    return duplicate_purchase_invoices(staged_from_tables(spark, source_dir))
+
+
 def run_days_to_pay_by_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per supplier account: paid invoices and days from invoice to its last payment."""
     return days_to_pay_by_supplier(ap_open_items(staged_from_tables(spark, source_dir, keep_trace=True)))
@@ -196,7 +276,7 @@ def run_days_to_pay_by_supplier(spark: SparkSession, source_dir: str) -> DataFra
 
 def run_settle_payments_fifo(spark: SparkSession, source_dir: str) -> DataFrame:
     """Settle each supplier's payments against its invoices, oldest invoice first."""
-    return settle_payments_fifo(staged_from_tables(spark, source_dir))
+    return settle_payments_fifo(staged_once_from_tables(spark, source_dir))
 
 
 def run_approx_days_outstanding_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

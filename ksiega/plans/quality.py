@@ -7,7 +7,9 @@ their (small) grouped results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ksiega.functions.parsing import parse_decimal, parse_timestamp
@@ -16,12 +18,14 @@ from ksiega.plans.loading import LINE_KEY, lines_once, raw_from_tables
 from ksiega.plans.staging import staged_from_tables
 from ksiega.schemas import DOCUMENT_CATEGORIES, EXPORT_FIELDS, KNOWN_CURRENCIES
 from ksiega.sources.store import TableStore
-from ksiega.sources.tables import read_account_chart, read_ledger_export
+from ksiega.sources.tables import read_account_chart, read_fx_rates, read_ledger_export
 
 # Lines entered this many days or more after posting count as late entries.
 LATE_ENTRY_DAYS = 30
 # Largest accepted gap (PLN) between a foreign line's PLN amount and amount x rate.
 FX_TOLERANCE_PLN = 0.05
+# Largest accepted gap between a booked rate and the reference rate, as a share of the latter.
+FX_RATE_TOLERANCE = Decimal("0.02")
 
 
 def _one_sided(debit: str = "debit_account", credit: str = "credit_account"):
@@ -93,6 +97,34 @@ def late_entries(raw: DataFrame, min_days: int = LATE_ENTRY_DAYS) -> DataFrame:
         F.col("entered_at_raw").alias("entered_at"), days.cast("int").alias("days_late"))
 
 
+def fx_rate_deviations(raw: DataFrame, rates: DataFrame,
+                       tolerance: Decimal = FX_RATE_TOLERANCE) -> DataFrame:
+    """Foreign-currency lines booked far from the last reference rate before the document's day.
+
+    Each rate is spread over the days it applies to, so lines find theirs by an
+    equi-join. Lines older than any rate of their currency are returned as well.
+    """
+    last = rates.agg(F.max("rate_date")).first()[0]
+    after_last = F.date_add(F.lit(last).cast("date"), 1)  # stands for every later day
+    following = F.lead("rate_date").over(Window.partitionBy("rate_currency").orderBy("rate_date"))
+    days = (rates.groupBy(F.col("currency").alias("rate_currency"), "rate_date")
+            .agg(F.max_by("mid_rate", "rate_id").alias("reference_rate"))
+            .withColumn("until", F.coalesce(following, after_last))
+            .withColumn("day", F.explode(F.sequence(F.date_add("rate_date", 1), F.col("until")))).drop("until"))
+    document_date = F.col("document_date_raw").cast("date")
+    code = F.upper(F.trim("currency"))
+    lines = raw.where(F.col("exchange_rate_raw").isNotNull() & document_date.isNotNull()
+                      & ~code.isin("", "PLN")).select(
+        "export_file", "line_no", "document_number", document_date.alias("document_date"), "currency",
+        F.col("exchange_rate_raw").alias("exchange_rate"), code.alias("rate_currency"),
+        F.least(document_date, after_last).alias("day"))
+    gap = (F.col("exchange_rate") - F.col("reference_rate")).cast("decimal(19,6)")
+    return (lines.join(broadcast_if_small(days), ["rate_currency", "day"], "left").withColumn("gap", gap)
+            .where(F.col("gap").isNull() | (F.abs("gap") > F.col("reference_rate") * F.lit(tolerance)))
+            .select("export_file", "line_no", "document_number", "document_date", "currency",
+                    "exchange_rate", "rate_date", "reference_rate", "gap"))
+
+
 def fx_rate_consistency(raw: DataFrame, tolerance_pln: float = FX_TOLERANCE_PLN) -> DataFrame:
     """Foreign-currency lines whose PLN amount differs from amount x rate by more than the tolerance.
 
@@ -248,6 +280,11 @@ def run_late_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_entries(raw_from_tables(spark, source_dir))
 
 
+def run_fx_rate_deviations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Foreign-currency lines booked at a rate far from the published one."""
+    return fx_rate_deviations(raw_from_tables(spark, source_dir), read_fx_rates(spark, source_dir))
+
+
 def run_fx_rate_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Foreign-currency lines whose PLN amount differs from amount x rate by more than the
     tolerance.

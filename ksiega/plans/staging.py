@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ksiega.functions.accounts import account_group, account_parent, document_category
 from ksiega.operators.joins import broadcast_if_small
 from ksiega.plans.loading import export_as_raw_text, load_ledger, type_raw_text
+from ksiega.session import ensure_checkpoint_dir
 from ksiega.sources.store import TableStore
 from ksiega.sources.tables import read_account_chart, read_ledger_export
 
@@ -71,6 +72,13 @@ def staged_from_tables(spark: SparkSession, source_dir: str, keep_trace: bool =
     return staged if keep_trace else staged.select(*STG_COLUMNS)
 
 
+def staged_once_from_tables(spark: SparkSession, source_dir: str,
+                            keep_trace: bool = False) -> DataFrame:
+    """Staged lines kept in the checkpoint folder, for jobs that read them several times."""
+    ensure_checkpoint_dir(spark)
+    return staged_from_tables(spark, source_dir, keep_trace).checkpoint()
+
+
 def staged_copies_from_tables(spark: SparkSession, source_dir: str,
                               day_first: bool = True) -> DataFrame:
     """Staged lines with redelivered copies still in: a plain scan, no shuffle.

@@ -42,6 +42,11 @@ def read_account_chart(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(CHART_SCHEMA).parquet(table_path(source_dir, "account_chart"))
 
 
+def read_fx_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Published reference exchange rates; a higher rate_id corrects an earlier one."""
+    return spark.read.parquet(table_path(source_dir, "fx_rates"))
+
+
 def read_chart_csv(spark: SparkSession, path: str) -> DataFrame:
     """A chart of accounts kept as a comma-separated UTF-8 file with a header; codes stay text."""
     return (spark.read.schema(CHART_SCHEMA).option("header", "true").option("encoding", "UTF-8")
