@@ -133,11 +133,11 @@ def run_load_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load ledger_export into the stored raw ledger; returns the stored rows."""
     audit = LoadAudit(spark)
     try:
-        export = read_ledger_export(spark, source_dir)
+        # Files are read while the table is stored, so damaged ones show up only there.
+        return store_raw_ledger(read_ledger_export(spark, source_dir), TableStore(spark), audit)[0]
     except Exception as exc:
         audit.record_error("ledger_export", exc)
         raise
-    return store_raw_ledger(export, TableStore(spark), audit)[0]
 
 
 def run_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
