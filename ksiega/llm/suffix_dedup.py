@@ -17,6 +17,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ SEPARATOR = 0xFF
 # Contexts take many times their size while they are searched, so batches and slices are small.
 SLICES_PER_BATCH = 2
 DOCS_PER_BATCH = 1_024
-NO_DOCUMENT = np.iinfo(np.int64).max
+NO_DOCUMENT = 2**63 - 1
 REPORT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
@@ -217,8 +218,9 @@ def _report(contexts: Contexts, answers: np.ndarray) -> pd.DataFrame:
         spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes() if spans else data
         rows.append((doc_id, len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(),
-                     kept.decode("utf-8", "ignore")))
-    return pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+                     kept.decode("utf-8", "ignore"), np.uint64(xxhash.xxh64_intdigest(data, 42)).astype(np.int64)))
+    return pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text",
+                                       "text_hash"])
 
 
 def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
@@ -226,13 +228,15 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
 
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and
     kept_sha256 of the remaining bytes joined up; ``with_text`` adds them as
-    kept_text, without characters of which a part was cut. Earlier means a
-    smaller doc_id, so rows of equal doc_id don't cut each other. Strings are
-    judged on the input and never span two documents. NULL texts count as
-    empty; an empty table gives no rows; only doc_id and text are read.
+    kept_text, without characters of which a part was cut, and text_hash, the
+    xxhash64 of the whole text. Earlier means a smaller doc_id, so rows of equal
+    doc_id don't cut each other; rows without a doc_id come after all others.
+    Strings are judged on the input and never span two documents. NULL texts
+    count as empty; an empty table gives no rows; only doc_id and text are read.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    batches, n = in_batches(docs, "doc_id", "text", docs_per_batch=DOCS_PER_BATCH)
+    keyed = docs.select(F.coalesce("doc_id", F.lit(NO_DOCUMENT)).alias("doc_id"), "text")
+    batches, n = in_batches(keyed, "doc_id", "text", docs_per_batch=DOCS_PER_BATCH)
     totals = corpus_counts(batches, n, _count_anchors).where("batch >= 0").select(
         "batch", "slice", "totals").checkpoint()
 
@@ -246,27 +250,31 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
         packed = answers[answers["answers"].map(len) > 0]
         totals = joined_answers(answers[answers["answers"].map(len) == 0], "totals", np.uint32)
         out = _report(Contexts(frame, totals), joined_answers(packed, "answers", np.int64))
-        return out if with_text else out.drop(columns="kept_text")
+        return out if with_text else out.drop(columns=["kept_text", "text_hash"])
 
     firsts = (batches.groupBy("batch").cogroup(totals.groupBy("batch"))
               .applyInPandas(ask, "slice int, batch long, contexts binary, firsts binary")
               .groupBy("slice").applyInPandas(_first_documents, "batch long, slice int, answers binary"))
     both = firsts.withColumn("totals", F.lit(b"")).unionByName(totals.withColumn("answers", F.lit(b"")))
     return (batches.groupBy("batch").cogroup(both.groupBy("batch"))
-            .applyInPandas(cut, REPORT + (", kept_text string" if with_text else "")))
+            .applyInPandas(cut, REPORT + (", kept_text string, text_hash long" if with_text else ""))
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_DOCUMENT))))
 
 
 def cut_documents(docs: DataFrame) -> DataFrame:
     """The documents without repeated passages, n_chars brought up to date.
 
     Documents of which nothing but white space is left after a cut are dropped.
+    Rows that share a doc_id are cut each by its own text.
     """
     cut = (remove_repeats(docs, with_text=True).where("n_removed > 0")
-           .groupBy("doc_id").agg(F.first("kept_text").alias("cut_text")))
-    return (docs.join(cut, "doc_id", "left").where("cut_text is null or cut_text rlike '\\\\S'")
-            .withColumn("text", F.coalesce("cut_text", "text"))
-            .withColumn("n_chars", F.when(F.col("cut_text").isNull(), F.col("n_chars"))
-                        .otherwise(F.length("text").cast("long"))).select(*docs.columns))
+           .groupBy(F.col("doc_id").alias("cut_id"), "text_hash").agg(F.first("kept_text").alias("cut_text")))
+    was_cut = cut["cut_text"].isNotNull()
+    changed = {"text": F.coalesce(cut["cut_text"], docs["text"]),
+               "n_chars": F.when(was_cut, F.length(cut["cut_text"]).cast("long")).otherwise(docs["n_chars"])}
+    same = docs["doc_id"].eqNullSafe(cut["cut_id"]) & (F.xxhash64(docs["text"]) == cut["text_hash"])
+    return (docs.join(cut, same, "left").where(~was_cut | cut["cut_text"].rlike(r"\S"))
+            .select(*[changed.get(c, docs[c]).alias(c) for c in docs.columns]))
 
 
 def run_remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

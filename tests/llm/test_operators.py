@@ -58,6 +58,14 @@ def test_repeats_match_brute_force(docs):
     assert sorted(map(tuple, suffix_dedup.remove_repeats(docs).collect())) == sorted(expected)
 
 
+def test_each_row_is_cut_by_its_own_text(spark):
+    shared, other = _text(70, 40), _text(71, 40)
+    rows = [(1, shared), (5, f"{_text(72, 30)} {shared}"), (5, other), (None, other + " more"), (None, None)]
+    docs = spark.createDataFrame([(*r, None, None, 0, None, None) for r in rows], SCHEMA).withColumnRenamed("size", "cut_text")
+    kept = sorted(((r.doc_id or 99, r.text) for r in suffix_dedup.cut_documents(docs).collect()), key=str)
+    assert kept == sorted([(1, shared), (5, _text(72, 30) + " "), (5, other), (99, " more"), (99, None)], key=str)
+
+
 def test_simhash_groups_match_brute_force(docs):
     rows = [(r.doc_id, simhash.fingerprint(r.text)) for r in docs.collect()]
     group = {doc_id: doc_id for doc_id, _ in rows}
