@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ksiega.llm.corpus import read_documents
+from ksiega.operators.joins import broadcast_if_small
 from ksiega.operators.ranking import top_k_per_group
 
 N_FEATURES = 1 << 15
@@ -157,7 +158,11 @@ def train(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> La
     idf = np.log((1 + total) / (1 + frequencies)) + 1
     labelled = docs.where("lang is not null and text is not null").select(
         "lang", "text", F.xxhash64("doc_id").alias("order"), "doc_id")
-    sample = (top_k_per_group(labelled, ["lang"], [F.col("order"), F.col("doc_id")], sample_per_language)
+    # Hashes are spread evenly, so those of the sample lie among the lowest twice its share; few rows are sorted.
+    sizes = broadcast_if_small(labelled.groupBy("lang").agg(F.count("*").alias("n")))
+    place = F.col("order").cast("double") / 2.0 ** 64 + 0.5
+    lowest = labelled.join(sizes, "lang").where(place * F.col("n") <= 2 * sample_per_language + 50)
+    sample = (top_k_per_group(lowest, ["lang"], [F.col("order"), F.col("doc_id")], sample_per_language)
               .select("lang", "text", "order", "doc_id"))
 
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
