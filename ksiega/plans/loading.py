@@ -141,10 +141,15 @@ def run_load_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the raw ledger and return this run's load report (also appended to the audit)."""
+    """Load the raw ledger and return this run's load report (also appended to the audit).
+
+    Without input lines nothing is written: the report counts no line and says so.
+    """
     store, audit = TableStore(spark), LoadAudit(spark)
     stored, report = store_raw_ledger(read_ledger_export(spark, source_dir), store, audit)
-    return report if report is not None else load_report(stored)
+    if report is not None:
+        return report
+    return load_report(stored.limit(0)).withColumn("table_written", F.lit(False))
 
 
 def raw_from_tables(spark: SparkSession, source_dir: str, day_first: bool = True) -> DataFrame:

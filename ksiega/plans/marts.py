@@ -6,13 +6,14 @@ delivered tables, store the mart (replacing all rows) and return it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ksiega.functions.accounts import vat_category
 from ksiega.plans.staging import staged_copies_from_tables, staged_from_tables
 from ksiega.schemas import PL_MONEY
 from ksiega.sources.store import TableStore
+from ksiega.sources.tables import read_ledger_export
 
 # Document categories whose lines enter the P&L. Journal entries stay out.
 PL_CATEGORIES = ["purchase_invoice", "sales_invoice", "bank_statement", "credit_note"]
@@ -70,6 +71,33 @@ def mart_pl_by_year_month(stg: DataFrame) -> DataFrame:
                      F.col("posting_month_num").asc_nulls_last()))
 
 
+def pl_restatements(staged_traced: DataFrame, export: DataFrame) -> DataFrame:
+    """Each month's P&L as it stood after every export that changed it, with the change.
+
+    Amounts are first summed per month and export, so the running totals cover
+    one row per export, not its lines. Lines without a posting date form a month
+    of their own. The last row of a month is its current P&L.
+    """
+    line = ["export_file", "line_no"]
+    month = ["posting_year", "posting_month_num"]
+    exported = export.groupBy(*line).agg(F.min("exported_at").alias("exported_at"))
+    lines = pl_lines(staged_traced).select(*line, *month, "account_category", "amount_pln")
+
+    def added(category: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("account_category") == category, F.col("amount_pln"))), F.lit(0))
+
+    sums = lines.join(exported, line).groupBy(*month, "exported_at").agg(
+        added("revenue").alias("revenue"), added("cost").alias("cost"))
+    in_order = Window.partitionBy(*month).orderBy("exported_at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (sums.select(*month, "exported_at",
+                        F.round(F.sum("revenue").over(so_far), 2).cast(PL_MONEY).alias("total_revenue"),
+                        F.round(F.sum("cost").over(so_far), 2).cast(PL_MONEY).alias("total_cost"))
+            .withColumn("revenue_minus_cost", (F.col("total_revenue") - F.col("total_cost")).cast(PL_MONEY))
+            .withColumn("change", (F.col("revenue_minus_cost") - F.lag("revenue_minus_cost").over(in_order))
+                        .cast(PL_MONEY)))
+
+
 def branch_of(export_file: str = "export_file"):
     """Branch code of an export file name: the text between its first two '_'."""
     return F.split_part(F.col(export_file), F.lit("_"), F.lit(2))
@@ -222,6 +250,12 @@ def run_mart_pl_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame
                           F.col("posting_month_num").asc_nulls_last())
 
 
+def run_pl_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each month's P&L changed with every later export."""
+    return pl_restatements(staged_from_tables(spark, source_dir, keep_trace=True),
+                           read_ledger_export(spark, source_dir))
+
+
 def run_mart_pl_by_branch_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """P&L per branch (from the export file name), posting year and month."""
     return mart_pl_by_branch_month(staged_from_tables(spark, source_dir, keep_trace=True))
