@@ -44,7 +44,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each result is stored, so a later failure never repeats it."""
+    """Apply all stages to the documents; each result is stored, so a later failure never repeats it.
+
+    Documents need a doc_id: the first stage drops rows without one.
+    """
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         path = new_scratch_dir(spark, name)
