@@ -4,11 +4,14 @@ The network predicts each word from everything before it in the document. Its
 output is factored: first a class of words, then the word within the class. The
 most frequent words have a place of their own; the others share one, and are
 told apart by their counts over the whole training corpus. Training backpropagates
-through windows of fixed length and carries the state from one to the next.
+through windows of fixed length and carries the state from one to the next. It
+covers all training documents: in each round every batch of documents trains a
+copy of the network on its next share, and the copies are averaged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +30,11 @@ HIDDEN = 32
 CLASSES = 32
 # Frequent words with a place of their own; with the rare words' and the end's places they fill the classes.
 VOCABULARY = CLASSES * CLASSES - 2
-SAMPLE_DOCUMENTS = 1_500
 EPOCHS = 2
+# Rounds an epoch: copies are averaged before they drift far apart.
+SHARES = 4
+# Numbers of a network that are averaged in one place.
+PIECE = 16_384
 WINDOW, LANES = 20, 32
 RATE = 0.01
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
@@ -48,6 +54,21 @@ class Gru:
                   "to_word": (CLASSES, HIDDEN, CLASSES), "word_bias": (CLASSES, CLASSES)}
         self.w = {k: (draw.standard_normal(s) * (0 if "bias" in k else 0.1)).astype(np.float32)
                   for k, s in shapes.items()}
+        self.means = {k: np.zeros_like(v) for k, v in self.w.items()}
+        self.squares = {k: np.zeros_like(v) for k, v in self.w.items()}
+        self.steps = 0
+
+    def pack(self) -> np.ndarray:
+        """Weights and the running moments of their gradients in one array."""
+        return np.concatenate([v.ravel() for part in (self.w, self.means, self.squares) for v in part.values()])
+
+    def unpack(self, values: np.ndarray) -> None:
+        """Take over what ``pack`` returned, or an average of it."""
+        at = 0
+        for part in (self.w, self.means, self.squares):
+            for k, v in part.items():
+                part[k] = values[at:at + v.size].reshape(v.shape).astype(np.float32)
+                at += v.size
 
     def step(self, tokens: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """One word further for all lanes: new state, gates (update, reset) and candidate."""
@@ -92,27 +113,26 @@ class Gru:
                 slope[rows] += shares @ self.w["to_word"][c].T
         return result, slope
 
-    def train(self, stream: np.ndarray, end: int, epochs: int = EPOCHS) -> None:
-        """Fit to documents that each finish with ``end``, by truncated backpropagation."""
-        lanes = max(1, min(LANES, len(stream) // (2 * WINDOW)))
-        length = len(stream) // lanes
-        target = stream[:lanes * length].reshape(lanes, length).T
-        given = np.concatenate((np.full((1, lanes), end), target[:-1]))
-        means = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.w.items()}
-        steps = 0
-        for _ in range(epochs):
-            state = np.zeros((lanes, HIDDEN), np.float32)
-            for low in range(0, length, WINDOW):
-                x, y = given[low:low + WINDOW], target[low:low + WINDOW]
-                gradients = {k: np.zeros_like(v) for k, v in self.w.items()}
-                state = self._learn_window(x, y, state, end, gradients)
-                steps += 1
-                for k, g in gradients.items():
-                    g /= y.size
-                    mean, square = means[k]
-                    mean += 0.1 * (g - mean)
-                    square += 0.001 * (g * g - square)
-                    self.w[k] -= RATE * (mean / (1 - 0.9 ** steps)) / (np.sqrt(square / (1 - 0.999 ** steps)) + 1e-8)
+    def train(self, lanes: np.ndarray, end: int) -> None:
+        """One pass over parallel lanes of tokens, each after the token before it, by truncated backpropagation.
+
+        Documents in them each finish with ``end``.
+        """
+        given, target = lanes[:, :-1].T, lanes[:, 1:].T
+        length = len(target)
+        state = np.zeros((len(lanes), HIDDEN), np.float32)
+        for low in range(0, length, WINDOW):
+            x, y = given[low:low + WINDOW], target[low:low + WINDOW]
+            gradients = {k: np.zeros_like(v) for k, v in self.w.items()}
+            state = self._learn_window(x, y, state, end, gradients)
+            self.steps += 1
+            for k, g in gradients.items():
+                g /= y.size
+                mean, square = self.means[k], self.squares[k]
+                mean += 0.1 * (g - mean)
+                square += 0.001 * (g * g - square)
+                self.w[k] -= RATE * (mean / (1 - 0.9 ** self.steps)) / (
+                    np.sqrt(square / (1 - 0.999 ** self.steps)) + 1e-8)
 
     def _learn_window(self, x: np.ndarray, y: np.ndarray, state: np.ndarray, end: int,
                       gradients: dict) -> np.ndarray:
@@ -211,34 +231,88 @@ def _count_training(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.bincount(tokens[learned], minlength=len(keys))
 
 
-def _fit(docs: DataFrame, counts: DataFrame, sample: int) -> CorpusModel:
-    """Train the network on a sample, with a vocabulary and counts from all training rows."""
+def in_lanes(stream: np.ndarray, end: int) -> list[np.ndarray]:
+    """Lay documents out in lanes and cut all lanes into shares; each share begins with the token before it."""
+    lanes = max(1, min(LANES, len(stream) // (2 * WINDOW)))
+    length = -(-len(stream) // lanes)
+    # The last lane is filled up from the beginning, so no word is left out.
+    laid = np.insert(np.resize(stream, lanes * length).reshape(lanes, length), 0, end, axis=1)
+    bounds = np.minimum(np.linspace(0, -(-length // WINDOW), SHARES + 1).astype(int) * WINDOW, length)
+    return [laid[:, a:b + 1] for a, b in zip(bounds, bounds[1:])]
+
+
+def _average(frame: pd.DataFrame) -> pd.DataFrame:
+    """Mean of one piece of all copies, each weighted by the words it learned from."""
+    total = sum(np.frombuffer(v, np.float64) for v in frame["weighted"])
+    return pd.DataFrame({"piece": frame["piece"].iloc[:1], "steps": frame["steps"].max(),
+                         "mean": [(total / frame["n"].sum()).astype(np.float32).tobytes()]})
+
+
+def _train(batches: DataFrame, n: int, model: CorpusModel) -> None:
+    """Fit the model's network to all training documents, ``EPOCHS`` times."""
+    context = batches.sparkSession.sparkContext
+    places = context.broadcast(model)
+
+    def encode(frame: pd.DataFrame) -> pd.DataFrame:
+        keys, tokens, _ = token_keys(frame.sort_values(["order", "doc_id"])["text"])
+        shares = in_lanes(places.value.places_of(keys)[tokens].astype(np.uint16), CorpusModel.END)
+        return pd.DataFrame([(i, len(share), share.tobytes()) for i, share in enumerate(shares) if share.shape[1] > 1],
+                            columns=["share", "lanes", "tokens"])
+
+    streams = (batches.where("not held_out").withColumn("order", F.xxhash64("doc_id")).repartition(n, "batch")
+               .groupBy("batch").applyInPandas(encode, "share int, lanes int, tokens binary").checkpoint())
+    for turn in range(EPOCHS * SHARES):
+        spread = context.broadcast(model.network)
+
+        def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            start = spread.value
+            total, n_tokens, steps = 0, 0, start.steps
+            for frame in frames:
+                for n_lanes, data in zip(frame["lanes"], frame["tokens"]):
+                    copy, lanes = Gru(), np.frombuffer(data, np.uint16).astype(np.int64).reshape(n_lanes, -1)
+                    copy.unpack(start.pack())
+                    copy.steps = start.steps
+                    copy.train(lanes, CorpusModel.END)
+                    n_new = lanes.size - n_lanes
+                    total = total + copy.pack().astype(np.float64) * n_new
+                    n_tokens, steps = n_tokens + n_new, max(steps, copy.steps)
+            if n_tokens:
+                pieces = [total[i:i + PIECE].tobytes() for i in range(0, len(total), PIECE)]
+                yield pd.DataFrame({"piece": range(len(pieces)), "n": n_tokens, "steps": steps, "weighted": pieces})
+
+        pieces = (streams.where(F.col("share") == turn % SHARES).select("lanes", "tokens")
+                  .mapInPandas(learn, "piece int, n long, steps long, weighted binary")
+                  .groupBy("piece").applyInPandas(_average, "piece int, steps long, mean binary").collect())
+        if pieces:
+            model.network.unpack(np.frombuffer(b"".join(p["mean"] for p in sorted(pieces)), np.float32))
+            model.network.steps = pieces[0]["steps"]
+        spread.unpersist()
+
+
+def _fit(batches: DataFrame, n: int, counts: DataFrame) -> CorpusModel:
+    """Train the network, with a vocabulary and counts from all training rows."""
     slices = counts.where(F.col("batch") == SLICE_ROW)
     distinct, total = slices.agg(F.sum("distinct_keys"), F.sum("total")).first()
     top = (slices.select(F.explode("top").alias("t")).select("t.*").where(F.col("key") != int(END_KEY.view(np.int64)))
            .orderBy(F.desc("n"), "key").limit(VOCABULARY).toPandas())
     keys = top["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    ends = docs.where("not held_out").count()
+    ends = batches.where("not held_out").count()
     model = CorpusModel(Gru(), keys[order], order + 2, total or 0, distinct or 0,
                         int((total or 0) - ends - top["n"].sum()), int((distinct or 0) - (ends > 0) - len(top)))
-    texts = (docs.where("not held_out").select("text", F.xxhash64("doc_id").alias("order"), "doc_id")
-             .orderBy("order", "doc_id").limit(sample).toPandas()["text"])
-    if len(texts):
-        distinct_keys, tokens, _ = token_keys(texts)
-        model.network.train(model.places_of(distinct_keys)[tokens], model.END)
+    if ends:
+        _train(batches, n, model)
     return model
 
 
-def score_documents(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
+def score_documents(docs: DataFrame) -> DataFrame:
     """Log10 probability of every whole document.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score and
     score. Tokens are the lower-cased words and one end. Documents of one fold
     in seven are held out: nothing is learned from them. ``base_score`` comes
-    from smoothed word counts, ``score`` from the network. Counts cover all
-    training documents; the network itself is fitted on the ``sample`` of them
-    with the smallest hash of doc_id. NULL texts are empty and score their end;
+    from smoothed word counts, ``score`` from the network. Both learn from all
+    training documents. NULL texts are empty and score their end;
     repeated rows are scored and counted each; an empty table gives no rows;
     only doc_id and text are read.
     """
@@ -246,7 +320,7 @@ def score_documents(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFram
     marked = docs.select("doc_id", "text", F.coalesce(held_out(F.col("doc_id"), FOLDS), F.lit(False)).alias("held_out"))
     batches, n = in_batches(marked, "doc_id", "text", "held_out")
     counts = corpus_counts(batches, n, _count_training, VOCABULARY + 1).checkpoint()
-    spread = docs.sparkSession.sparkContext.broadcast(_fit(marked, counts, sample))
+    spread = docs.sparkSession.sparkContext.broadcast(_fit(batches, n, counts))
 
     def score(frame: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         model = spread.value

@@ -7,6 +7,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ksiega.llm import (
     decontaminate, langid, licenses, lm, mixing, outliers, quotes, simhash, suffix_dedup, token_counts,
@@ -162,6 +163,20 @@ def test_language_model_beats_word_counts(docs):
     assert held and sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_learns_from_every_document(spark):
+    """A word order that only the quarter of the documents last by hash has is learned too."""
+    words = "north east south west".split()
+    ids = [r.id for r in spark.range(2400).orderBy(F.xxhash64("id")).collect()]
+    draw = random.Random(1)
+    rows = [(i, " ".join(["start", *words * 25] if n >= 1800 else draw.choices(words, k=100)))
+            for n, i in enumerate(ids)]
+    ordered = set(ids[1800:])
+    held = [r for r in lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+            if r.held_out and r.doc_id in ordered]
+    # Known order leaves little to guess; else each of the 100 words is one of four, 0.6 each.
+    assert held and min(r.score for r in held) > -30
+
+
 @pytest.mark.parametrize("apply", [
     suffix_dedup.remove_repeats, simhash.near_duplicates, mixing.mix, langid.identify, outliers.judge, lm.score_documents,
     licenses.scan, lambda d: token_counts.length_histogram(token_counts.encoded_lengths(
