@@ -139,6 +139,18 @@ def test_licenses_in_running_text(spark):
     assert {(r.doc_id, r.license) for r in found} == {(i, name) for i, (name, _) in enumerate(licenses.NOTICES)}
 
 
+def test_related_licenses_are_told_apart(spark):
+    header = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+    published = "Public License as published by the Free Software Foundation; either version"
+    texts = {"This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+             f"{header}General {published} 2 of the License, or (at your option) any later version.": "GPL-2.0",
+             f"{header}Affero General {published} 3 of the License": "AGPL-3.0",
+             f"{header}Lesser General {published} 2.1 of the License": "LGPL-2.1",
+             f"{header}General Public License.": "GPL", "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0"}
+    found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found} == set(enumerate(texts.values()))
+
+
 def test_threads_from_quotes(spark):
     mails = [(1, "Hello there"), (2, "Hi!\n> Hello  there"), (3, "Ann wrote:\n> Hi!\n>> hello there\nFine."), (4, None), (5, "> unknown")]
     found = quotes.build_threads(spark.createDataFrame(mails, "message_id long, text string")).collect()
