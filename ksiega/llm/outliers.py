@@ -14,7 +14,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ksiega.llm.corpus import per_text, read_documents, words_of
@@ -89,22 +89,20 @@ def _estimates(rows: DataFrame, keys: list[str], stats: list[str]) -> DataFrame:
     return moments.mapInPandas(invert, moments.schema)
 
 
-def robust_distances(rows: DataFrame, keys: list[str], stats: list[str], min_group: int = MIN_GROUP,
+def robust_distances(rows: DataFrame, members: DataFrame, keys: list[str], stats: list[str],
                      steps: int = STEPS) -> DataFrame:
-    """Add each row's robust ``distance`` from its group, by concentration steps.
+    """Add each row's robust ``distance`` from its group of ``members``, by concentration steps.
 
-    Starting at the group's medians, each step keeps the half of the rows
+    Starting at the group's medians, each step keeps the half of the members
     closest to the current estimate and estimates anew, which never increases
     the covariance determinant. All groups take a step in one aggregation.
-    Groups of fewer than ``min_group`` rows get a NULL distance.
     """
     couples = combinations_with_replacement(stats, 2)
-    found = (rows.groupBy(*keys)
-             .agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"{a}_mid") for a in stats], F.count("*").alias("n"))
-             .where(F.col("n") >= min_group).drop("n")
+    found = (members.groupBy(*keys)
+             .agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"{a}_mid") for a in stats])
              .withColumns({f"{a}_by_{b}": F.lit(float(a == b)) for a, b in couples}))
     for _ in range(steps):
-        near = rows.join(broadcast_if_small(found.checkpoint()), keys).select(
+        near = members.join(broadcast_if_small(found.checkpoint()), keys).select(
             *keys, *stats, _distance(stats).alias("distance"))
         half = near.groupBy(*keys).agg(F.percentile_approx("distance", 0.5, 1000).alias("half"))
         found = _estimates(near.join(broadcast_if_small(half.checkpoint()), keys).where("distance <= half"),
@@ -120,8 +118,8 @@ def judge(docs: DataFrame, min_group: int = MIN_GROUP, cut: float = CUT) -> Data
     n_repeat_words, base_failed, kept, distance. ``base_failed``: fewer than 50
     words, or over half of the words in repeated 3-word windows. Others are
     kept unless their distance from their language and source exceeds ``cut``.
-    Sources with fewer than ``min_group`` such documents in a language are judged
-    together; if they are still fewer, they are kept. NULL texts have no words; NULL languages and sources are
+    Sources with fewer than ``min_group`` such documents in a language are compared
+    with the whole language, and languages with fewer with all documents. NULL texts have no words; NULL languages and sources are
     groups of their own; repeated rows are judged alike; an empty table gives
     no rows; only doc_id, text, lang and source are read.
     """
@@ -135,14 +133,23 @@ def judge(docs: DataFrame, min_group: int = MIN_GROUP, cut: float = CUT) -> Data
     stats = _statistics()
     passed = counted.where(~F.col("base_failed")).withColumns(stats)
     keys = ["lang", "source"]
-    # Small sources of a language are judged together.
-    large = (passed.groupBy(*keys).count().where(F.col("count") >= min_group)
-             .select(*keys, F.lit(True).alias("large")).checkpoint())
-    passed = (passed.join(broadcast_if_small(large), keys, "left")
-              .withColumn("source", F.when(F.col("large"), F.col("source")).otherwise("*")))
+    # The group that judges a source: itself, its language or, as "*", everything.
+    sizes = (passed.groupBy(*keys).count()
+             .withColumn("lang_count", F.sum("count").over(Window.partitionBy("lang")))
+             .select(*keys, F.when(F.col("lang_count") >= min_group, F.col("lang")).otherwise("*").alias("by_lang"),
+                     F.when(F.col("count") >= min_group, F.col("source")).otherwise("*").alias("by_source"))
+             .checkpoint())
+    passed = passed.join(broadcast_if_small(sizes), keys).drop(*keys).withColumnsRenamed(
+        {"by_lang": "lang", "by_source": "source"})
     columns = ["doc_id", *[c.split()[0] for c in COUNTS.split(", ")], "base_failed"]
-    compared = robust_distances(passed.select(*columns, *keys, *stats).checkpoint(), keys, list(stats), min_group)
-    return (compared.select(*columns, (F.coalesce("distance", F.lit(0.0)) <= cut).alias("kept"), "distance")
+    passed = passed.select(*columns, *keys, *stats).checkpoint()
+    wide = sizes.where("by_source = '*'").select(F.col("by_lang").alias("lang"), F.lit("*").alias("source")).distinct()
+    # Groups that judge others hold all documents of the language, or of all languages.
+    members = passed.where("source != '*'").select(*keys, *stats).union(
+        passed.select(F.explode(F.array_distinct(F.array("lang", F.lit("*")))).alias("lang"), F.lit("*").alias("source"), *stats)
+        .join(F.broadcast(wide), keys, "left_semi"))
+    compared = robust_distances(passed, members, keys, list(stats))
+    return (compared.select(*columns, (F.col("distance") <= cut).alias("kept"), "distance")
             .union(counted.where("base_failed").select(*columns, F.lit(False), F.lit(None).cast("double"))))
 
 

@@ -114,6 +114,15 @@ def test_quality_counts_and_outliers(spark):
     assert [i for i, k in kept.items() if not k] == [99]
 
 
+def test_small_sources_and_languages_are_judged(spark):
+    rows = [(i, _text(i, 100), "en", "large") for i in range(60)]
+    rows += [(100, _text(100, 100), "en", "small"), (102, _text(102, 100), "xx", "small")]
+    rows += [(i, " ".join(f"{w}$$$" for w in _text(i, 100).split()), lang, "small") for i, lang in ((101, "en"), (103, "xx"))]
+    found = outliers.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert len(found) == len(rows) and all(r.distance is not None for r in found)
+    assert {r.doc_id for r in found if not r.kept} == {101, 103}
+
+
 def test_leaks_need_question_and_answer(spark, docs):
     question, answer = _text(900, 20), _text(901, 8)
     made = [(1, f"{_text(1, 300)} {question}. {answer}. {_text(2, 90)}"), (2, f"{_text(3, 90)} {question}."), (3, None)]
