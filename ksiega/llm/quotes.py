@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ksiega.llm.corpus import per_text
@@ -21,18 +21,24 @@ MARKS = re.compile(r"^((?:\s{0,3}>)+) ?")
 ATTRIBUTION = re.compile(r"(wrote|schrieb|escribió|a écrit|napisał|napisała)\s*:\s*$")
 
 
-def _key(passages: list[str]) -> str | None:
-    """Hash of passages from the newest to the oldest; None if the newest is blank."""
+def _keys(passages: list[str]) -> list[str]:
+    """Hashes of the newest passage, the newest two and so on; none if the newest is blank."""
     plain = [" ".join(p.lower().split()) for p in passages]
     while plain and not plain[-1]:
         plain.pop()
-    return xxhash.xxh3_128_hexdigest("\0".join(plain)) if plain and plain[0] else None
+    if not plain or not plain[0]:
+        return []
+    hasher, keys = xxhash.xxh3_128(), []
+    for passage in plain:
+        hasher.update(passage.encode("utf-8", "replace") + b"\0")
+        keys.append(hasher.hexdigest())
+    return keys
 
 
-def parse_quotes(text: str | None) -> tuple[str | None, ...]:
-    """Split a message: own text, its hashes with and without quotes, the same of the quoted message."""
+def parse_quotes(text: str | None) -> tuple[str | None, list[str], list[str]]:
+    """Split a message: own text, its hashes by quote depth, the same of the quoted message."""
     if text is None:
-        return None, None, None, None, None
+        return None, [], []
     levels: list[list[str]] = [[]]
     for line in text.split("\n"):
         marks = MARKS.match(line)
@@ -43,26 +49,41 @@ def parse_quotes(text: str | None) -> tuple[str | None, ...]:
             levels[level - 1].pop()  # "... wrote:" belongs to the quote below it
         levels[level].append(line[marks.end():] if marks else line)
     passages = ["\n".join(lines).strip() for lines in levels]
-    return passages[0], _key(passages), _key(passages[:1]), _key(passages[1:]), _key(passages[1:2])
+    return passages[0], _keys(passages), _keys(passages[1:])
+
+
+def _latest_before(rows: DataFrame) -> DataFrame:
+    """Add ``latest``: for rows that ask, the last earlier message with the same key that doesn't.
+
+    Rows are sorted by key and message and cut into slices of like size, so a
+    common key spreads over many; each slice takes over where the last one ended.
+    """
+    placed = (rows.repartitionByRange("key", "message_id").withColumn("slice", F.spark_partition_id()).checkpoint())
+    ends = placed.where("not asks").groupBy("slice").agg(F.max(F.struct("key", "message_id")).alias("end"))
+    ends = placed.select("slice").distinct().join(ends, "slice", "left").select("slice", F.max("end").over(
+        Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)).alias("end"))
+    # A message's own text comes after its quotes, so that it never answers itself.
+    until = (Window.partitionBy("slice", "key").orderBy("message_id", F.desc("asks"))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    inside = F.max(F.when(~F.col("asks"), F.col("message_id"))).over(until)
+    return (placed.withColumn("inside", inside).where("asks").join(F.broadcast(ends), "slice")
+            .withColumn("latest", F.coalesce("inside", F.when(F.col("end.key") == F.col("key"), F.col("end.message_id")))))
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
     """Add each message's parent: message_id, text (without quotes), parent_id.
 
-    The parent is the earliest message whose whole content, quotes included, is
-    quoted, or else whose own text is. It must be earlier (a smaller
+    The parent has the quoted text and, below it, the same quotes as far down
+    as possible. Of several such messages it is the latest before the reply (by
     message_id), so links never form a circle.
     """
-    parsed = per_text(messages, parse_quotes, "own string, whole string, body string, quoted_whole string, quoted_body string",
+    parsed = per_text(messages, parse_quotes, "own string, whole array<string>, quoted array<string>",
                       ("message_id",)).checkpoint()
-    # One row per hash, summed up before the shuffle: a common text is no hot key.
-    originals = {kind: parsed.where(f"{kind} is not null").groupBy(F.col(kind).alias(f"quoted_{kind}"))
-                 .agg(F.min("message_id").alias(f"by_{kind}")) for kind in ("whole", "body")}
-    linked = parsed
-    for kind, firsts in originals.items():
-        linked = linked.join(firsts, f"quoted_{kind}", "left").withColumn(
-            f"by_{kind}", F.when(F.col(f"by_{kind}") < F.col("message_id"), F.col(f"by_{kind}")))
-    return linked.select("message_id", F.col("own").alias("text"), F.coalesce("by_whole", "by_body").alias("parent_id"))
+    rows = parsed.select("message_id", F.posexplode("whole").alias("depth", "key"), F.lit(False).alias("asks")).union(
+        parsed.select("message_id", F.posexplode("quoted").alias("depth", "key"), F.lit(True).alias("asks")))
+    parents = (_latest_before(rows).where("latest is not null").groupBy("message_id")
+               .agg(F.max(F.struct("depth", "latest"))["latest"].alias("parent_id")))
+    return parsed.join(parents, "message_id", "left").select("message_id", F.col("own").alias("text"), "parent_id")
 
 
 def build_threads(messages: DataFrame) -> DataFrame:

@@ -167,6 +167,14 @@ def test_threads_from_quotes(spark):
         (1, 0, 1, "Hello there"), (1, 1, 2, "Hi!"), (1, 2, 3, "Fine."), (4, 0, 4, None), (5, 0, 5, "")]
 
 
+def test_common_replies_stay_in_their_conversation(spark):
+    # Made-up mails: "Thanks." is a turn of three conversations.
+    mails = [(1, "a"), (2, "b\n> a"), (3, "Thanks.\n> b\n>> a"), (11, "c"), (12, "d\n> c"), (13, "Thanks.\n> d\n>> c"),
+             (14, "y\n> Thanks.\n>> d"), (15, "Thanks."), (16, "x\n> Thanks.\n>> b"), (17, "z\n> Thanks.")]
+    found = quotes.link_replies(spark.createDataFrame(mails, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found if r.parent_id} == {2: 1, 3: 2, 12: 11, 13: 12, 14: 13, 16: 3, 17: 15}
+
+
 def test_histogram_answers_every_limit(spark):
     lengths = [0, 3, 3, 10, 2000, 5000]
     histogram = token_counts.length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens long"))
