@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ksiega.plans.marts import (
-    ap_invoice_lines, ap_payment_lines, mart_pl_by_period, mart_vat_summary,
+    ap_invoice_lines, ap_payment_lines, mart_pl_by_period, mart_vat_summary, payment_status,
 )
 from ksiega.plans.staging import staged_from_tables, staged_once_from_tables
 from ksiega.schemas import DOCUMENT_CATEGORIES, KNOWN_CURRENCIES, OTHER_CATEGORY, VAT_CATEGORIES
@@ -150,22 +150,28 @@ def payables_checks_from_lines(stg: DataFrame) -> DataFrame:
     A mart row has a NULL document number exactly when its invoice line has
     one, and each invoice line yields max(1, payments on its account) rows, so
     the not-null count comes from invoice lines and per-account payment
-    counts. The mart writes only 'paid' or 'outstanding' as status, so that
-    check has no failures. Cost grows with lines, not with pairs.
+    counts. The statuses an account's rows can have follow from its latest
+    payment date and from whether a date is missing. Cost grows with lines, not
+    with pairs.
     """
-    nulls = ap_invoice_lines(stg).where(F.col("document_number").isNull()).groupBy(
-        "credit_account").agg(F.count(F.lit(1)).alias("lines"))
+    lines = ap_invoice_lines(stg).groupBy("credit_account").agg(
+        F.count_if(F.col("document_number").isNull()).alias("lines"))
     pays = ap_payment_lines(stg).groupBy(F.col("debit_account").alias("credit_account")).agg(
-        F.count(F.lit(1)).alias("payments"))
+        F.count(F.lit(1)).alias("payments"), F.max("posting_date").alias("latest"),
+        F.count_if(F.col("posting_date").isNull()).alias("undated"))
     rows = F.col("lines") * F.greatest(F.coalesce(F.col("payments"), F.lit(0)), F.lit(1))
-    not_null = nulls.join(pays, "credit_account", "left").agg(
-        F.coalesce(F.sum(rows), F.lit(0)).cast("bigint").alias("failures"))
-    return not_null.select(
+    least_known = F.when(F.col("undated") == 0, F.col("latest"))
+    statuses = F.array_union(F.collect_set(payment_status(F.col("latest"))), F.collect_set(payment_status(least_known)))
+    counted = lines.join(pays, "credit_account", "left").agg(
+        F.coalesce(F.sum(rows), F.lit(0)).cast("bigint").alias("failures"),
+        F.size(F.array_except(statuses, F.array(*map(F.lit, AP_ACCEPTED["payment_status"]))))
+        .cast("bigint").alias("unknown_statuses"))
+    return counted.select(
         F.explode(F.array(
             F.struct(F.lit("not_null").alias("check_name"), F.lit("document_number").alias(
                 "column_name"), F.col("failures")),
             F.struct(F.lit("accepted_values").alias("check_name"), F.lit("payment_status").alias(
-                "column_name"), F.lit(0).cast("bigint").alias("failures")),
+                "column_name"), F.col("unknown_statuses").alias("failures")),
         )).alias("c")
     ).select(F.lit("mart_accounts_payable").alias("table_name"), "c.check_name",
              "c.column_name", "c.failures")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ksiega.functions.accounts import account_parent
 from ksiega.operators.joins import broadcast_if_small
 from ksiega.operators.ranking import top_k_per_group
+from ksiega.operators.running import running_sums
 from ksiega.plans.loading import raw_from_tables
 from ksiega.plans.staging import staged_from_tables
 from ksiega.sources.tables import read_account_chart
@@ -83,7 +84,8 @@ def account_running_balance(raw: DataFrame) -> DataFrame:
     """Every posting to every account in order, with the account's running balance.
 
     Order within an account: posting date, document number, export file, line
-    number, then side ('credit' before 'debit').
+    number, then side ('credit' before 'debit'). An account's postings, even those
+    of one day, are summed by several tasks.
     """
     lines = raw.where(F.col("amount_pln_raw").isNotNull() & F.col("posting_date_raw").isNotNull())
     posting = F.col("posting_date_raw").cast("date").alias("posting_date")
@@ -99,22 +101,9 @@ def account_running_balance(raw: DataFrame) -> DataFrame:
     ).select("p.account", "export_file", "line_no", "p.side", "posting_date",
              "document_number", "p.signed_amount").where(F.col("account") != "")
 
-    in_day = (Window.partitionBy("account", "posting_date")
-              .orderBy("document_number", "export_file", "line_no", "side")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = postings.withColumn("day_running", F.sum("signed_amount").over(in_day))
-    day_totals = postings.groupBy("account", "posting_date").agg(
-        F.sum("signed_amount").alias("day_total"))
-    before = (Window.partitionBy("account").orderBy("posting_date")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    openings = day_totals.select(
-        "account", "posting_date",
-        F.coalesce(F.sum("day_total").over(before), F.lit(0)).alias("opening"))
-    joined = within.join(openings, ["account", "posting_date"])
-    return joined.select(
-        "account", "export_file", "line_no", "side", "posting_date", "document_number",
-        "signed_amount",
-        (F.col("opening") + F.col("day_running")).cast("decimal(38,4)").alias("running_balance"))
+    order = ["posting_date", "document_number", "export_file", "line_no", "side"]
+    return running_sums(postings, "account", order, {"running_balance": F.col("signed_amount")}).withColumn(
+        "running_balance", F.col("running_balance").cast("decimal(38,4)"))
 
 
 def counterparty_balances(stg: DataFrame) -> DataFrame:

@@ -128,6 +128,11 @@ def latest_invoice_date(stg: DataFrame, prefix: str = SUPPLIER_PREFIX):
     return ap_invoice_lines(stg, prefix).agg(F.max("posting_date")).scalar()
 
 
+def payment_status(payment_date: Column) -> Column:
+    """'paid' where a dated payment is paired with the invoice line, else 'outstanding'."""
+    return F.when(payment_date.isNotNull(), "paid").otherwise("outstanding")
+
+
 def mart_accounts_payable(stg: DataFrame, prefix: str = SUPPLIER_PREFIX,
                           as_of=None) -> DataFrame:
     """Each invoice line paired with every payment on its supplier account.
@@ -162,7 +167,7 @@ def mart_accounts_payable(stg: DataFrame, prefix: str = SUPPLIER_PREFIX,
         "document_number", "invoice_number", "invoice_date", "counterparty_name",
         "counterparty_nip", "invoice_amount_pln", "credit_account", "currency",
         "payment_date", "payment_amount_pln",
-        F.when(paid, "paid").otherwise("outstanding").alias("payment_status"),
+        payment_status(F.col("payment_date")).alias("payment_status"),
         F.when(paid, F.datediff("payment_date", "invoice_date"))
         .otherwise(F.datediff(as_of, F.col("invoice_date"))).cast("int").alias("days_outstanding"),
     )

@@ -230,13 +230,35 @@ def settle_payments_fifo(stg: DataFrame) -> DataFrame:
         F.when(F.col("gross_pln") > 0, first_day["posting_date"]).alias("settled_on"))
 
 
-def approx_days_outstanding_quantiles(ap_mart: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of days outstanding per supplier account."""
-    rows = ap_mart.where(F.col("days_outstanding").isNotNull())
-    return rows.groupBy("credit_account").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.percentile_approx("days_outstanding", 0.5, accuracy).cast("int").alias("p50"),
-        F.percentile_approx("days_outstanding", 0.9, accuracy).cast("int").alias("p90"))
+def days_outstanding_quantiles(stg: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Median and 90th percentile of days outstanding per supplier account, as in the payables mart.
+
+    The mart pairs every invoice line with every payment of its account. Here lines
+    and payments are first counted per day, and days are paired instead, so an
+    account costs at most the square of its calendar days however busy it is.
+    Counts are exact, and so are the quantiles: values at ranks ceil(p x rows).
+    """
+    invoices = ap_invoice_lines(stg).where(F.col("posting_date").isNotNull()).groupBy(
+        "credit_account", F.col("posting_date").alias("invoiced")).agg(F.count(F.lit(1)).alias("lines"))
+    # A payment without a date leaves its invoice lines outstanding.
+    payments = ap_payment_lines(stg).groupBy(
+        F.col("debit_account").alias("credit_account"), F.col("posting_date").alias("paid")).agg(
+        F.count(F.lit(1)).alias("payments"))
+    until = F.coalesce(F.col("paid"), latest_invoice_date(stg) if as_of is None else as_of)
+    days = invoices.join(payments, "credit_account", "left").groupBy(
+        "credit_account", F.datediff(until, F.col("invoiced")).alias("days")).agg(
+        F.sum(F.col("lines") * F.coalesce(F.col("payments"), F.lit(1))).alias("n"))
+    account = Window.partitionBy("credit_account")
+    ranked = days.withColumns({
+        "upto": F.sum("n").over(account.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "rows": F.sum("n").over(account)})
+
+    def quantile(percent: int) -> Column:
+        # The first value whose rank range reaches ceil(percent / 100 x rows).
+        return F.min(F.when(F.col("upto") * 100 >= F.col("rows") * percent, F.col("days"))).cast("int")
+
+    return ranked.groupBy("credit_account").agg(
+        F.first("rows").cast("bigint").alias("rows"), quantile(50).alias("p50"), quantile(90).alias("p90"))
 
 
 # -- jobs over a folder of delivered tables -----------------------------------
@@ -280,6 +302,6 @@ def run_settle_payments_fifo(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_approx_days_outstanding_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate median and 90th percentile of days outstanding per supplier account."""
-    return approx_days_outstanding_quantiles(
-        mart_accounts_payable(staged_from_tables(spark, source_dir)))
+    """Median and 90th percentile of days outstanding per supplier account."""
+    as_of = latest_invoice_date(staged_copies_from_tables(spark, source_dir))
+    return days_outstanding_quantiles(staged_from_tables(spark, source_dir), as_of)

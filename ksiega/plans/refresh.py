@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ksiega.plans.checks import BALANCE_TOLERANCE, VAT_BOUND, mart_checks, staging_checks
+from ksiega.plans.files import load_export_folder
 from ksiega.plans.loading import store_raw_ledger
 from ksiega.plans.marts import mart_accounts_payable, mart_pl_by_period, mart_vat_summary
-from ksiega.plans.staging import seed_chart, stg_ledger
+from ksiega.plans.staging import seed_chart, stage_view, stg_ledger
+from ksiega.schemas import RAW_LEDGER_SCHEMA
 from ksiega.sources.audit import LoadAudit
+from ksiega.sources.catalog import TABLE_NAMES, name_stored_tables
 from ksiega.sources.store import TableStore
 from ksiega.sources.tables import read_account_chart, read_ledger_export
 
@@ -34,14 +37,15 @@ CHECK_SCHEMA = T.StructType([
     T.StructField("passed", T.BooleanType()),
 ])
 _JOURNAL = "refresh_journal"
-_JOURNAL_SCHEMA = "run_id string, source string, step string, table_version string"
+_JOURNAL_SCHEMA = "run_id string, source string, step string, table_version string, outcome string"
 # The stored table each step writes; a resumed run trusts a done step only
 # while that table is still at the version the step wrote.
 STEP_TABLES = {"load": "raw_ledger", "seed": "chart_of_accounts",
                "mart_pl_by_period": "mart_pl_by_period",
                "mart_accounts_payable": "mart_accounts_payable",
                "mart_vat_summary": "mart_vat_summary"}
-MARTS = ("mart_pl_by_period", "mart_accounts_payable", "mart_vat_summary")
+MARTS = {"mart_pl_by_period": mart_pl_by_period, "mart_accounts_payable": mart_accounts_payable,
+         "mart_vat_summary": mart_vat_summary}
 
 
 class ChecksFailed(RuntimeError):
@@ -80,13 +84,20 @@ class RefreshJournal:
                 done.add(step)
         return run_id, done
 
-    def mark(self, run_id: str, source: str, step: str) -> None:
+    def mark(self, run_id: str, source: str, step: str, outcome: str | None = None) -> None:
         table = STEP_TABLES.get(step)
         version = self.store.version(table) if table else None
-        row = self.store.spark.createDataFrame([(run_id, source, step, version)], _JOURNAL_SCHEMA)
+        row = self.store.spark.createDataFrame([(run_id, source, step, version, outcome)], _JOURNAL_SCHEMA)
         self.store.append(_JOURNAL, row, batch=f"{run_id}/{step}")
 
 
+def refresh_runs(store: TableStore) -> DataFrame:
+    """Finished refresh runs with their outcome, 'passed' or 'failed': run_id, source, outcome."""
+    if not store.exists(_JOURNAL):
+        return store.spark.createDataFrame([], "run_id string, source string, outcome string")
+    return store.read(_JOURNAL).where("step = 'finished'").select("run_id", "source", "outcome")
+
+
 def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
     """The folder with a digest of its input files' paths, sizes and times of change.
 
@@ -108,7 +119,9 @@ def refresh_reports(spark: SparkSession, source_dir: str, store: TableStore | No
     """Refresh raw ledger, chart and marts from a tables folder; returns the 23 check rows.
 
     ``before_step`` is called with each step's name before it runs (for
-    monitoring; raising there stops the run like a crash would).
+    monitoring; raising there stops the run like a crash would). The run is
+    recorded as failed when a check fails (see ``refresh_runs``), whether or not
+    that is raised.
     """
     store = store or TableStore(spark)
     audit = audit or LoadAudit(spark)
@@ -127,15 +140,15 @@ def refresh_reports(spark: SparkSession, source_dir: str, store: TableStore | No
 
     step("load", lambda: store_raw_ledger(read_ledger_export(spark, source_dir), store, audit))
     step("seed", lambda: seed_chart(read_account_chart(spark, source_dir), store))
-    stg = stg_ledger(store.read("raw_ledger"), store.read("chart_of_accounts"))
+    # A first export without lines stores nothing.
+    raw = store.read("raw_ledger") if store.exists("raw_ledger") else spark.createDataFrame([], RAW_LEDGER_SCHEMA)
+    stg = stg_ledger(raw, store.read("chart_of_accounts"))
     stg.createOrReplaceTempView("stg_ledger")
     staged_rows = staging_checks(stg, tolerance).collect()
     staging_ok = all(r.passed for r in staged_rows)
     if staging_ok:
-        builders = {"mart_pl_by_period": mart_pl_by_period, "mart_accounts_payable":
-                    mart_accounts_payable, "mart_vat_summary": mart_vat_summary}
-        for name in MARTS:
-            step(name, lambda name=name: store.replace(name, builders[name](stg)))
+        for name, build in MARTS.items():
+            step(name, lambda name=name, build=build: store.replace(name, build(stg)))
         mart_rows = mart_checks(*[store.read(n) for n in MARTS], bound=bound).collect()
     else:
         not_run = mart_checks(*[stg.limit(0).selectExpr(*_empty_columns(n)) for n in MARTS],
@@ -143,10 +156,10 @@ def refresh_reports(spark: SparkSession, source_dir: str, store: TableStore | No
         mart_rows = [(r.table_name, r.check_name, r.column_name, None, None) for r in not_run]
     if before_step:
         before_step("finished")
-    journal.mark(run_id, source, "finished")
+    failed = [r for r in staged_rows + mart_rows if r[4] is False]
+    journal.mark(run_id, source, "finished", "failed" if failed else "passed")
     results = spark.createDataFrame([tuple(r) for r in staged_rows] + [tuple(r) for r in mart_rows],
                                     CHECK_SCHEMA)
-    failed = [r for r in staged_rows + mart_rows if r[4] is False]
     if raise_on_failure and failed:
         raise ChecksFailed(results, "staging" if not staging_ok else "mart")
     return results
@@ -169,13 +182,38 @@ def _empty_columns(mart: str) -> list[str]:
     return columns[mart]
 
 
+def refresh_from_csv_folder(spark: SparkSession, folder: str, chart: DataFrame, store: TableStore | None = None,
+                            audit: LoadAudit | None = None, strict: bool = False) -> DataFrame:
+    """Load a folder of CSV export files, rebuild the three marts and name all tables; returns the P&L by its name.
+
+    Files in error are recorded and skipped; with ``strict`` they stop the refresh
+    before any table changes. No data-quality checks run. A folder without any data
+    line leaves all tables as they are.
+    """
+    store = store or TableStore(spark)
+    raw, replaced = load_export_folder(spark, folder, store, audit or LoadAudit(spark), strict)
+    if replaced:
+        stg = stg_ledger(raw, seed_chart(chart, store))
+        for name, build in MARTS.items():
+            store.replace(name, build(stg))
+    if not store.exists("mart_pl_by_period"):
+        return mart_pl_by_period(stg_ledger(raw, chart))
+    name_stored_tables(store)
+    return spark.table(TABLE_NAMES["mart_pl_by_period"])
+
+
+def open_reports(spark: SparkSession, store: TableStore | None = None) -> list[str]:
+    """Make the stored tables and the staging view of earlier sessions queryable by name; returns the names."""
+    store = store or TableStore(spark)
+    names = name_stored_tables(store)
+    if store.exists("raw_ledger") and store.exists("chart_of_accounts"):
+        stage_view(store)
+        names.append("stg_ledger")
+    return names
+
+
 # -- jobs over a folder of delivered tables -----------------------------------
 
 def run_refresh_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh everything and return the check report (failed checks are reported, not raised)."""
     return refresh_reports(spark, source_dir, raise_on_failure=False)
-
-
-def run_restart_refresh_after_failure(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rerun the refresh: an interrupted run on this input resumes at its first undone step."""
-    return refresh_reports(spark, source_dir, raise_on_failure=False)

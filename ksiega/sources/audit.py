@@ -3,11 +3,15 @@
 Two datasets: ``load_reports`` (one summary per ledger load) and
 ``file_loads`` (one record per attempted file, success or error). Records are
 only ever appended, each as one JSON object per line, so the audit stays a
-plain queryable dataset.
+plain queryable dataset. Every append writes a folder of its own within the
+dataset, so jobs that run at the same time never touch each other's files.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,12 +51,12 @@ class LoadAudit:
     def _append(self, dataset: str, records: DataFrame, one_file: bool = False) -> None:
         # Single-row reports go to one file; per-file records keep their partitions.
         records = records.coalesce(1) if one_file else records
-        records.write.mode("append").json(f"{self.root}/{dataset}")
+        records.write.mode("errorifexists").json(f"{self.root}/{dataset}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
     def _read(self, dataset: str, schema: T.StructType) -> DataFrame:
         path = f"{self.root}/{dataset}"
         try:
-            return self.spark.read.schema(schema).json(path)
+            return self.spark.read.schema(schema).option("recursiveFileLookup", "true").json(path)
         except AnalysisException:  # no record yet: an empty dataset of the right shape
             return self.spark.createDataFrame([], schema)
 

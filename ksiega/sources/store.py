@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -29,6 +30,13 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
+class StoredFolder(NamedTuple):
+    """Where a table's contents are, and their schema."""
+
+    path: str
+    schema: T.StructType
+
+
 def _new_seq() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -91,6 +99,13 @@ class TableStore:
         live = self._live(name)
         return max(e.seq for e in live) if live else None
 
+    def latest_folder(self, name: str) -> StoredFolder:
+        """The one folder that holds a table; fails for tables that are appended to."""
+        live = self._live(name)
+        if len(live) != 1:
+            raise ValueError(f"table {name!r} consists of {len(live)} folders")
+        return StoredFolder(live[0].path, T.StructType.fromJson(json.loads(live[0].schema)))
+
     def batches(self, name: str) -> set[str]:
         """Keys of the batches appended since the last replace."""
         return {e.batch for e in self._live(name) if e.op == "append"}
