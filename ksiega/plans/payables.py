@@ -17,9 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ksiega.plans.marts import (
-    ap_invoice_lines, ap_payment_lines, latest_invoice_date, mart_accounts_payable,
-)
+from ksiega.plans.marts import ap_invoice_lines, ap_payment_lines, latest_invoice_date
 from ksiega.plans.loading import raw_from_tables
 from ksiega.plans.staging import (
     staged_copies_from_tables, staged_from_tables, staged_once_from_tables,

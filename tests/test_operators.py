@@ -130,18 +130,31 @@ def test_amount_quantiles_within_rank_bounds(stg_traced):
 
 
 def test_days_outstanding_quantiles_within_rank_bounds(stg_traced):
-    from ksiega.plans.payables import approx_days_outstanding_quantiles
+    from ksiega.plans.payables import days_outstanding_quantiles
 
     ap = marts.mart_accounts_payable(stg_traced.select(*staging.STG_COLUMNS)).cache()
-    got = {r.credit_account: r for r in approx_days_outstanding_quantiles(ap).collect()}
+    got = {r.credit_account: r for r in days_outstanding_quantiles(stg_traced).collect()}
     groups = defaultdict(list)
     for r in ap.where(F.col("days_outstanding").isNotNull()).select(
             "credit_account", "days_outstanding").collect():
         groups[r.credit_account].append(r.days_outstanding)
+    assert set(got) == set(groups)
     for account, values in groups.items():
         assert got[account].rows == len(values)
-        assert got[account].p50 in _rank_bounds(values, 0.5)
-        assert got[account].p90 in _rank_bounds(values, 0.9)
+        values.sort()
+        assert got[account].p50 == values[-(-len(values) // 2) - 1]
+        assert got[account].p90 == values[-(-len(values) * 9 // 10) - 1]
+
+
+def test_running_sums_of_one_large_group(spark):
+    from ksiega.operators.running import running_sums
+
+    rows = [("hot", i * 7919 % 1000, "x") for i in range(1000)] + [("cold", None, "y"), ("cold", 1, "y")]
+    df = spark.createDataFrame(rows, "name string, place int, other string").repartition(5)
+    found = running_sums(df, "name", ["place"], {"n": F.lit(1), "total": F.col("place")}).collect()
+    assert sorted((r.place, r.n, r.total) for r in found if r.name == "hot") == [
+        (i, i + 1, i * (i + 1) // 2) for i in range(1000)]
+    assert sorted((r.n, r.total) for r in found if r.name == "cold") == [(1, None), (2, 1)]
 
 
 def test_distinct_counterparties_within_five_percent(raw):

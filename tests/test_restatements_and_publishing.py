@@ -61,6 +61,23 @@ def test_marts_are_replaced_in_the_database(stg):
     assert rows[None] == (0, 5, -5, 0, 0, 5)
 
 
+def test_failed_refresh_leaves_the_database_table(spark):
+    from pyspark.sql import functions as F
+
+    from ksiega.sources.jdbc import read_jdbc_table, refresh_jdbc_table
+
+    url = "jdbc:derby:memory:exchange;create=true"
+    old = spark.range(5).withColumn("half", F.col("id").cast("int"))
+    refresh_jdbc_table(old, url, "kept")
+    broken = old.withColumn("half", F.when(F.col("id") < 4, 1).otherwise(F.raise_error(F.lit("made up"))).cast("int"))
+    with pytest.raises(Exception):
+        refresh_jdbc_table(broken, url, "kept")
+    read = lambda: sorted(tuple(r) for r in read_jdbc_table(spark, url, "kept", old.schema).collect())
+    assert read() == [(i, i) for i in range(5)]
+    refresh_jdbc_table(old.where("id > 2"), url, "kept")
+    assert read() == [(3, 3), (4, 4)]
+
+
 def test_classifier_accepts_any_number_of_codes(spark):
     lines = [("f", i, f"D{i}", "FV" if i % 2 else "", f"{400 + i}", "210-A" if i % 2 else "700", "", "", D(i))
              for i in range(1, 400)]
