@@ -22,17 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ksiega.llm.corpus import read_documents
-from ksiega.llm.exchange import corpus_counts, in_batches, joined_answers, slice_bounds
-from ksiega.session import ensure_checkpoint_dir
+from ksiega.llm.exchange import in_batches, joined_answers, slice_bounds
 
 MIN_BYTES = 50
 ANCHOR_BYTES = 24
 CHUNK = 1 << 20
 # UTF-8 texts never hold this byte.
 SEPARATOR = 0xFF
-# Contexts take many times their size while they are searched, so batches and slices are small.
-SLICES_PER_BATCH = 2
-DOCS_PER_BATCH = 1_024
+# Contexts take many times their size while they are searched, so slices are small. A batch sends
+# a context once however many of its documents have it, so batches are larger.
+SLICES_PER_BATCH = 8
+DOCS_PER_BATCH = 4_096
 NO_DOCUMENT = 2**63 - 1
 REPORT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
@@ -71,23 +71,45 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _count_anchors(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """A batch's anchors with the number of documents they are in, up to two."""
-    each = [np.unique(anchors(_bytes_of(text))[2]) for text in frame["text"]]
-    keys, documents = np.unique(np.concatenate([*each, np.empty(0, np.uint64)]), return_counts=True)
-    return keys, np.minimum(documents, 2)
+def shared_anchors(batches: DataFrame, slices: int) -> DataFrame:
+    """Which anchors of each batch are in two documents or more: batch, slice, shared.
+
+    Every batch sends its distinct anchors once to the slices that own them, as the
+    lower half of their hashes, and whether several of its documents have them.
+    ``shared`` holds one byte for each, in order. Two anchors that agree in their
+    slice and half a hash may count as shared; that costs a comparison, no more.
+    """
+    def ask(frame: pd.DataFrame) -> pd.DataFrame:
+        each = [np.unique(anchors(_bytes_of(text))[2]) for text in frame["text"]]
+        keys, documents = np.unique(np.concatenate([*each, np.empty(0, np.uint64)]), return_counts=True)
+        bounds = slice_bounds(keys, slices)
+        used = np.flatnonzero(np.diff(bounds))
+        halves, several = keys.astype(np.uint32), documents > 1
+        return pd.DataFrame({"slice": used, "batch": frame["batch"].iloc[0],
+                             "keys": [halves[bounds[s]:bounds[s + 1]].tobytes() for s in used],
+                             "several": [several[bounds[s]:bounds[s + 1]].tobytes() for s in used]})
+
+    def answer(frame: pd.DataFrame) -> pd.DataFrame:
+        lengths = [len(several) for several in frame["several"]]
+        _, places = np.unique(np.frombuffer(b"".join(frame["keys"]), np.uint32), return_inverse=True)
+        found = np.bincount(places, weights=np.frombuffer(b"".join(frame["several"]), np.bool_) + 1.0)
+        answers = np.split((found > 1)[places], np.cumsum(lengths)[:-1])
+        return pd.DataFrame({"batch": frame["batch"], "slice": frame["slice"], "shared": [a.tobytes() for a in answers]})
+
+    return (batches.groupBy("batch").applyInPandas(ask, "slice int, batch long, keys binary, several binary")
+            .groupBy("slice").applyInPandas(answer, "batch long, slice int, shared binary"))
 
 
 class Contexts:
     """The distinct contexts of a batch's shared anchors, in order of anchor."""
 
-    def __init__(self, frame: pd.DataFrame, totals: np.ndarray):
+    def __init__(self, frame: pd.DataFrame, is_shared: np.ndarray):
         frame = frame.sort_values("doc_id", kind="stable")
         self.data = [_bytes_of(text) for text in frame["text"]]
         self.doc_ids = frame["doc_id"].to_numpy()
         runs = [anchors(data) for data in self.data]
         keys = np.unique(np.concatenate([*[r[2] for r in runs], np.empty(0, np.uint64)]))
-        shared = keys[totals > 1]
+        shared = keys[is_shared]
         numbers: dict[tuple[int, bytes], int] = {}
         self.firsts: list[int] = []
         self.runs = []  # per document: first windows, and numbers of their contexts
@@ -163,8 +185,7 @@ def repeated_strings(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndar
         interval = np.cumsum(parted, dtype=np.int32)
         apart = interval[following[together]] != interval[following[together - 1]]
         if not apart.any():
-            # A level may part nothing and a later one still something: only equal intervals end here.
-            continue
+            break  # the intervals stay as they are from here on
         parted[together[apart]] = True
         together = together[~apart]
     return order, np.cumsum(parted) - 1
@@ -234,28 +255,27 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     Strings are judged on the input and never span two documents. NULL texts
     count as empty; an empty table gives no rows; only doc_id and text are read.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     keyed = docs.select(F.coalesce("doc_id", F.lit(NO_DOCUMENT)).alias("doc_id"), "text")
     batches, n = in_batches(keyed, "doc_id", "text", docs_per_batch=DOCS_PER_BATCH)
-    totals = corpus_counts(batches, n, _count_anchors).where("batch >= 0").select(
-        "batch", "slice", "totals").checkpoint()
+    # All steps are one plan, in which Spark deals the documents into batches once.
+    shared = shared_anchors(batches, n * SLICES_PER_BATCH)
 
     def ask(frame: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         if not len(frame):
             return pd.DataFrame({"slice": [], "batch": [], "contexts": [], "firsts": []})
-        return Contexts(frame, joined_answers(answers, "totals", np.uint32)).packed(
+        return Contexts(frame, joined_answers(answers, "shared", np.bool_)).packed(
             int(frame["batch"].iloc[0]), n * SLICES_PER_BATCH)
 
     def cut(key: tuple, frame: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         packed = answers[answers["answers"].map(len) > 0]
-        totals = joined_answers(answers[answers["answers"].map(len) == 0], "totals", np.uint32)
-        out = _report(Contexts(frame, totals), joined_answers(packed, "answers", np.int64))
+        is_shared = joined_answers(answers[answers["answers"].map(len) == 0], "shared", np.bool_)
+        out = _report(Contexts(frame, is_shared), joined_answers(packed, "answers", np.int64))
         return out if with_text else out.drop(columns=["kept_text", "text_hash"])
 
-    firsts = (batches.groupBy("batch").cogroup(totals.groupBy("batch"))
+    firsts = (batches.groupBy("batch").cogroup(shared.groupBy("batch"))
               .applyInPandas(ask, "slice int, batch long, contexts binary, firsts binary")
               .groupBy("slice").applyInPandas(_first_documents, "batch long, slice int, answers binary"))
-    both = firsts.withColumn("totals", F.lit(b"")).unionByName(totals.withColumn("answers", F.lit(b"")))
+    both = firsts.withColumn("shared", F.lit(b"")).unionByName(shared.withColumn("answers", F.lit(b"")))
     return (batches.groupBy("batch").cogroup(both.groupBy("batch"))
             .applyInPandas(cut, REPORT + (", kept_text string, text_hash long" if with_text else ""))
             .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_DOCUMENT))))
