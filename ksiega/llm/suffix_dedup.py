@@ -220,28 +220,34 @@ def _first_documents(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"batch": frame["batch"], "slice": frame["slice"], "answers": answers})
 
 
-def _report(contexts: Contexts, answers: np.ndarray) -> pd.DataFrame:
-    """Cut each document of a batch: the report's columns and the text that is left."""
+def _report(contexts: Contexts, answers: np.ndarray, with_text: bool) -> pd.DataFrame:
+    """Cut each document of a batch: the report's columns and, if asked for, the text that is left."""
     sizes = np.fromiter(map(len, contexts.texts), np.int64, len(contexts.texts)) - MIN_BYTES + 1
     begins = np.empty(len(sizes), np.int64)
     begins[contexts.order] = np.cumsum(sizes[contexts.order]) - sizes[contexts.order]
     rows = []
     for doc_id, data, (starts, numbers) in zip(contexts.doc_ids.tolist(), contexts.data, contexts.runs):
-        edges = np.zeros(len(data) + 1, np.int32)
+        removed, spans, kept = 0, 0, data
         if len(numbers):
             counts = sizes[numbers]
             within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             earlier = answers[np.repeat(begins[numbers], counts) + within] < doc_id
             hit = (np.repeat(starts, counts) + within)[earlier]
-            np.add.at(edges, hit, 1)
-            np.add.at(edges, hit + MIN_BYTES, -1)
-        gone = np.cumsum(edges[:-1]) > 0
-        spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-        kept = np.frombuffer(data, np.uint8)[~gone].tobytes() if spans else data
-        rows.append((doc_id, len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(),
-                     kept.decode("utf-8", "ignore"), np.uint64(xxhash.xxh64_intdigest(data, 42)).astype(np.int64)))
-    return pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text",
-                                       "text_hash"])
+            if len(hit):
+                # Every string starts once, so its edges are set, not counted.
+                edges = np.zeros(len(data) + 1, np.int8)
+                edges[hit] = 1
+                edges[hit + MIN_BYTES] -= 1
+                gone = np.cumsum(edges[:-1], dtype=np.int32) > 0
+                removed = int(gone.sum())
+                spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
+                kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
+        row = (doc_id, len(data), removed, spans, hashlib.sha256(kept).hexdigest())
+        if with_text:
+            row += (kept.decode("utf-8", "ignore"), np.uint64(xxhash.xxh64_intdigest(data, 42)).astype(np.int64))
+        rows.append(row)
+    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    return pd.DataFrame(rows, columns=names + (["kept_text", "text_hash"] if with_text else []))
 
 
 def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
@@ -269,8 +275,7 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     def cut(key: tuple, frame: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         packed = answers[answers["answers"].map(len) > 0]
         is_shared = joined_answers(answers[answers["answers"].map(len) == 0], "shared", np.bool_)
-        out = _report(Contexts(frame, is_shared), joined_answers(packed, "answers", np.int64))
-        return out if with_text else out.drop(columns=["kept_text", "text_hash"])
+        return _report(Contexts(frame, is_shared), joined_answers(packed, "answers", np.int64), with_text)
 
     firsts = (batches.groupBy("batch").cogroup(shared.groupBy("batch"))
               .applyInPandas(ask, "slice int, batch long, contexts binary, firsts binary")
