@@ -146,10 +146,14 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = M
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: each document as often as its copies say, numbered by ``copy``."""
+    """The mix itself: each document as often as its copies say, numbered by ``copy``.
+
+    A column ``copy`` that the documents have already gives way to it.
+    """
     copies = mix(docs).where("copies > 0").select("doc_id", F.explode(
-        F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-    return docs.join(copies, "doc_id").select(*[docs[c] for c in docs.columns], "copy")
+        F.sequence(F.lit(1), F.col("copies"))).alias("_copy"))
+    kept = [docs[c] for c in docs.columns if c.lower() != "copy"]
+    return docs.join(copies, "doc_id").select(*kept, F.col("_copy").alias("copy"))
 
 
 def run_mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

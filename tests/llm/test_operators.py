@@ -99,6 +99,14 @@ def test_mix_reaches_targets(docs):
     assert sorted(mixing.mix(docs).collect()) == sorted(rows)
 
 
+def test_mixed_documents_are_numbered_anew(docs):
+    mixed = mixing.mixed_documents(docs.withColumn("copy", F.lit("old")).where("doc_id < 40 and doc_id != 7"))
+    copies: dict[int, list[int]] = {}
+    for r in mixed.collect():
+        copies.setdefault(r["doc_id"], []).append(r["copy"])
+    assert copies and all(sorted(c) == list(range(1, len(c) + 1)) for c in copies.values())
+
+
 def test_language_is_found_on_held_out_rows(docs):
     truth = {r.doc_id: r.lang for r in docs.where("doc_id < 200").collect()}
     found = {r.doc_id: r for r in langid.identify(docs).collect()}
