@@ -1,9 +1,7 @@
 """Account-level reports: trial balances, account ledgers, customers and suppliers.
 
-Running balances use a two-level prefix sum so that no window ever holds all
-postings of one account: postings are summed within (account, day), day
-totals are accumulated per account (at most one row per calendar day, however
-large the account), and the two are joined back on (account, day).
+Running balances are summed by ranges of postings, so that no task ever holds all
+postings of one account.
 """
 
 from __future__ import annotations
