@@ -17,9 +17,12 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-import xxhash
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from ksiega.llm.corpus import read_documents
 from ksiega.llm.exchange import in_batches, joined_answers, slice_bounds
@@ -243,26 +246,13 @@ def _report(contexts: Contexts, answers: np.ndarray, with_text: bool) -> pd.Data
                 spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
         row = (doc_id, len(data), removed, spans, hashlib.sha256(kept).hexdigest())
-        if with_text:
-            row += (kept.decode("utf-8", "ignore"), np.uint64(xxhash.xxh64_intdigest(data, 42)).astype(np.int64))
-        rows.append(row)
+        rows.append((*row, kept.decode("utf-8", "ignore")) if with_text else row)
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
-    return pd.DataFrame(rows, columns=names + (["kept_text", "text_hash"] if with_text else []))
+    return pd.DataFrame(rows, columns=names + (["kept_text"] if with_text else []))
 
 
-def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
-    """Cut every string of 50 bytes or more that an earlier document also has.
-
-    Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and
-    kept_sha256 of the remaining bytes joined up; ``with_text`` adds them as
-    kept_text, without characters of which a part was cut, and text_hash, the
-    xxhash64 of the whole text. Earlier means a smaller doc_id, so rows of equal
-    doc_id don't cut each other; rows without a doc_id come after all others.
-    Strings are judged on the input and never span two documents. NULL texts
-    count as empty; an empty table gives no rows; only doc_id and text are read.
-    """
-    keyed = docs.select(F.coalesce("doc_id", F.lit(NO_DOCUMENT)).alias("doc_id"), "text")
-    batches, n = in_batches(keyed, "doc_id", "text", docs_per_batch=DOCS_PER_BATCH)
+def _with_answers(batches: DataFrame, n: int) -> PandasCogroupedOps:
+    """Each batch with what its cut needs: which anchors are shared, and the first document of each window."""
     # All steps are one plan, in which Spark deals the documents into batches once.
     shared = shared_anchors(batches, n * SLICES_PER_BATCH)
 
@@ -272,34 +262,63 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
         return Contexts(frame, joined_answers(answers, "shared", np.bool_)).packed(
             int(frame["batch"].iloc[0]), n * SLICES_PER_BATCH)
 
-    def cut(key: tuple, frame: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        packed = answers[answers["answers"].map(len) > 0]
-        is_shared = joined_answers(answers[answers["answers"].map(len) == 0], "shared", np.bool_)
-        return _report(Contexts(frame, is_shared), joined_answers(packed, "answers", np.int64), with_text)
-
     firsts = (batches.groupBy("batch").cogroup(shared.groupBy("batch"))
               .applyInPandas(ask, "slice int, batch long, contexts binary, firsts binary")
               .groupBy("slice").applyInPandas(_first_documents, "batch long, slice int, answers binary"))
     both = firsts.withColumn("shared", F.lit(b"")).unionByName(shared.withColumn("answers", F.lit(b"")))
-    return (batches.groupBy("batch").cogroup(both.groupBy("batch"))
-            .applyInPandas(cut, REPORT + (", kept_text string, text_hash long" if with_text else ""))
+    return batches.groupBy("batch").cogroup(both.groupBy("batch"))
+
+
+def _cut(frame: pd.DataFrame, answers: pd.DataFrame, with_text: bool) -> pd.DataFrame:
+    """The report on a batch, in order of doc_id."""
+    packed = answers[answers["answers"].map(len) > 0]
+    is_shared = joined_answers(answers[answers["answers"].map(len) == 0], "shared", np.bool_)
+    return _report(Contexts(frame, is_shared), joined_answers(packed, "answers", np.int64), with_text)
+
+
+def _doc_key() -> Column:
+    return F.coalesce("doc_id", F.lit(NO_DOCUMENT)).alias("doc_id")
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """Cut every string of 50 bytes or more that an earlier document also has.
+
+    Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and
+    kept_sha256 of the remaining bytes joined up. Earlier means a smaller doc_id,
+    so rows of equal doc_id don't cut each other; rows without a doc_id come after
+    all others. Strings are judged on the input and never span two documents. NULL
+    texts count as empty; an empty table gives no rows; only doc_id and text are read.
+    """
+    batches, n = in_batches(docs.select(_doc_key(), "text"), "doc_id", "text", docs_per_batch=DOCS_PER_BATCH)
+    return (_with_answers(batches, n).applyInPandas(lambda frame, answers: _cut(frame, answers, False), REPORT)
             .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_DOCUMENT))))
 
 
 def cut_documents(docs: DataFrame) -> DataFrame:
     """The documents without repeated passages, n_chars brought up to date.
 
-    Documents of which nothing but white space is left after a cut are dropped.
-    Rows that share a doc_id are cut each by its own text.
+    Characters of which a part was cut go too. Documents of which nothing but white
+    space is left after a cut are dropped. Rows that share a doc_id are cut each by
+    its own text. All columns travel with the text, so nothing is joined back.
     """
-    cut = (remove_repeats(docs, with_text=True).where("n_removed > 0")
-           .groupBy(F.col("doc_id").alias("cut_id"), "text_hash").agg(F.first("kept_text").alias("cut_text")))
-    was_cut = cut["cut_text"].isNotNull()
-    changed = {"text": F.coalesce(cut["cut_text"], docs["text"]),
-               "n_chars": F.when(was_cut, F.length(cut["cut_text"]).cast("long")).otherwise(docs["n_chars"])}
-    same = docs["doc_id"].eqNullSafe(cut["cut_id"]) & (F.xxhash64(docs["text"]) == cut["text_hash"])
-    return (docs.join(cut, same, "left").where(~was_cut | cut["cut_text"].rlike(r"\S"))
-            .select(*[changed.get(c, docs[c]).alias(c) for c in docs.columns]))
+    others = {f"_{i}": c for i, c in enumerate(docs.columns) if c != "text"}
+    carried = docs.select(_doc_key(), "text", *[docs[c].alias(name) for name, c in others.items()])
+    batches, n = in_batches(carried, *carried.columns, docs_per_batch=DOCS_PER_BATCH)
+
+    def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
+        frame = table.select(["doc_id", "text", "batch"]).to_pandas()
+        in_order = table.take(np.argsort(frame["doc_id"].to_numpy(), kind="stable"))
+        report = _cut(frame, answers.to_pandas(), True)
+        was_cut = report["n_removed"].to_numpy() > 0
+        text = pc.if_else(pa.array(was_cut), pa.array(report["kept_text"], pa.string()), in_order["text"])
+        return pa.table({"text": text, "was_cut": pa.array(was_cut), **{name: in_order[name] for name in others}})
+
+    schema = T.StructType([T.StructField("text", T.StringType()), T.StructField("was_cut", T.BooleanType()),
+                           *[T.StructField(name, docs.schema[c].dataType) for name, c in others.items()]])
+    left = _with_answers(batches, n).applyInArrow(cut, schema).where(~F.col("was_cut") | F.col("text").rlike(r"\S"))
+    columns = {c: F.col(name) for name, c in others.items()} | {"text": F.col("text")}
+    columns["n_chars"] = F.when(F.col("was_cut"), F.length("text").cast("long")).otherwise(columns["n_chars"])
+    return left.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def run_remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
