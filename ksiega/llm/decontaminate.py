@@ -18,6 +18,7 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ksiega.llm.corpus import read_documents
+from ksiega.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 MIN_OVERLAP = 0.8
@@ -58,21 +60,53 @@ def overlap(part: list[str], passage: list[str]) -> float:
     return len(wanted & there) / len(wanted)
 
 
+def answer_follows(question: list[str], answer: list[str], passage: list[str]) -> bool:
+    """Whether an answer stands at most 5 words after where the question ends in the passage.
+
+    The end is taken from the last of the question's shingles that the passage has,
+    so that a question with its last words changed still leads to its answer.
+    """
+    n, size = min(SHINGLE_WORDS, len(question)), len(answer)
+    for missing in range(len(question) - n + 1):
+        last = question[len(question) - missing - n:len(question) - missing]
+        ends = [i + n for i in range(len(passage) - n + 1) if passage[i] == last[0] and passage[i:i + n] == last]
+        if ends:
+            return any(passage[i:i + size] == answer for end in ends for i in range(end, end + missing + SHINGLE_WORDS + 1))
+    return False
+
+
+@dataclass
+class ItemStatistics:
+    """What word weights need to know of all items: their number, mean length and in how many each word is."""
+
+    n_items: int
+    mean_length: float
+    frequency: dict[str, int]
+
+    @classmethod
+    def of(cls, items: list[tuple[int, str]]) -> ItemStatistics:
+        """Statistics of a list that holds all items."""
+        words = [question + answer for question, answer in (split_item(text) for _, text in items) if answer]
+        return cls(len(words), sum(map(len, words)) / max(1, len(words)), Counter(w for item in words for w in set(item)))
+
+
 class ItemIndex:
-    """BM25 inverted index of test items with the highest impact of each posting block."""
+    """BM25 inverted index of test items with the highest impact of each posting block.
 
-    def __init__(self, items: list[tuple[int, str]]):
+    Items of a larger benchmark come with the statistics of the whole of it.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], statistics: ItemStatistics | None = None):
+        known = statistics or ItemStatistics.of(items)
         parts = [split_item(text) for _, text in items]
         self.items = [(item_id, *part) for (item_id, _), part in zip(items, parts) if part[1]]
         counts = [Counter(question + answer) for _, question, answer in self.items]
         lengths = [sum(c.values()) for c in counts]
         self.longest = max(lengths, default=0)
-        frequency = Counter(word for c in counts for word in c)
-        mean = sum(lengths) / max(1, len(lengths))
         found: dict[str, list[tuple[int, float]]] = defaultdict(list)
         for i, (count, length) in enumerate(zip(counts, lengths)):
-            scale = K1 * (1 - B + B * length / mean)
-            impact = {w: math.log(1 + (len(counts) - frequency[w] + .5) / (frequency[w] + .5)) * n / (n + scale)
+            scale = K1 * (1 - B + B * length / known.mean_length)
+            impact = {w: math.log(1 + (known.n_items - known.frequency[w] + .5) / (known.frequency[w] + .5)) * n / (n + scale)
                       for w, n in count.items()}
             own = sum(impact.values())
             for word, score in impact.items():
@@ -150,15 +184,16 @@ class ItemIndex:
     def leaks(self, text: str | None, least: float = MIN_SCORE) -> list[tuple[int, float, float, float]]:
         """Confirmed items in a whole text: item_id, score, question and answer overlap.
 
-        Passages overlap by half and are twice as long as the longest item, so
-        each occurrence lies whole inside one of them.
+        Passages overlap by half and are twice as long as the longest item and the
+        gap before its answer, so each occurrence lies whole inside one of them. An
+        answer too short for a shingle of its own must follow its question.
         """
         words = WORD.findall(text.lower()) if text else []
         if not words or not self.items:
             return []
         outside = len(self.terms)
         terms = np.fromiter(map(self.terms.get, words, repeat(outside)), np.int64, len(words))
-        step = max(32, self.longest)
+        step = max(32, self.longest + SHINGLE_WORDS)
         best: dict[int, tuple[int, float, float, float]] = {}
         for k in self._promising(terms, step, least):
             start, stop = k * step, (k + 2) * step
@@ -167,11 +202,36 @@ class ItemIndex:
             for i, score in self.search(query[query < outside].tolist(), least):
                 item_id, question, answer = self.items[i]
                 row = (item_id, float(score), overlap(question, passage), overlap(answer, passage))
-                if min(row[2:]) >= MIN_OVERLAP and row > best.get(i, ()):
+                if min(row[2:]) < MIN_OVERLAP or row <= best.get(i, ()):
+                    continue
+                if not question or len(answer) >= SHINGLE_WORDS or answer_follows(question, answer, passage):
                     best[i] = row
         return list(best.values())
 
 
+def item_words(benchmark: DataFrame) -> DataFrame:
+    """In how many items each word is: word, n_items, n_words; an empty word stands for the items themselves."""
+    def words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            items = [q + a for q, a in map(split_item, frame["text"]) if a]
+            found = Counter(w for item in items for w in item)
+            within = Counter(w for item in items for w in set(item))
+            yield pd.DataFrame([("", len(items), sum(map(len, items))), *[(w, within[w], n) for w, n in found.items()]],
+                               columns=["word", "n_items", "n_words"])
+
+    return (benchmark.where("text is not null").select("text").mapInPandas(words, "word string, n_items long, n_words long")
+            .groupBy("word").agg(F.sum("n_items").alias("n_items"), F.sum("n_words").alias("n_words")))
+
+
+def _statistics(words: DataFrame, part: list[tuple[int, str]]) -> ItemStatistics:
+    """Statistics over all items, for the words of one part."""
+    used = {w for _, text in part for side in split_item(text) for w in side} | {""}
+    wanted = words.sparkSession.createDataFrame([(w,) for w in used], "word string")
+    rows = {r.word: r for r in words.join(wanted, "word").collect()}
+    every = rows.pop("")
+    return ItemStatistics(every.n_items, every.n_words / max(1, every.n_items), {w: r.n_items for w, r in rows.items()})
+
+
 def _parts(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """The items in parts of bounded size, streamed to the driver one partition at a time."""
     part, chars = [], 0
@@ -191,12 +251,14 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least: float = MIN_SCORE
     Returns doc_id, item_id, score (1: all of the item's terms), question_overlap
     and answer_overlap. NULL or empty texts on either side match nothing, and
     neither do items without a word; items with equal texts all match; repeated
-    documents repeat their pairs. Only doc_id, item_id and text are read.
+    documents repeat their pairs. Word weights come from all items together. Only doc_id, item_id and text are read.
     """
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     pairs = docs.sparkSession.createDataFrame([], schema)
+    ensure_checkpoint_dir(docs.sparkSession)
+    words = item_words(benchmark).checkpoint()
     for part in _parts(benchmark):
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(part))
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(part, _statistics(words, part)))
 
         def search(frames: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for frame in frames:

@@ -31,14 +31,16 @@ GNU_HEADER = "This program is free software: you can redistribute it and/or modi
 # License notices as their publishers recommend them. Words in brackets tell a
 # license from similar ones and must all be there, in this order.
 NOTICES = [
-    ("MIT", "Released under the [MIT License]."),
+    *[("MIT", f"{how} under the [MIT License].") for how in ("Released", "Licensed", "Distributed", "Available")],
+    ("MIT", "under the terms of the [MIT License]"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files"),
     ("Apache-2.0", "Licensed under the [Apache License, Version 2.0]."),
-    ("Apache-2.0", "you may not use this file except in compliance with the License"),
+    ("Apache-2.0", "under the terms of the [Apache License, Version 2.0]"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are "
             "permitted provided that the following conditions are met"),
     ("MPL-1.1", "The contents of this file are subject to the [Mozilla Public License Version 1.1]"),
+    ("CDDL", "The contents of this file are subject to the terms of the [Common Development and Distribution License]"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]."),
     ("EPL-1.0", "made available under the terms of the [Eclipse Public License v1.0]"),
     ("EPL-2.0", "made available under the terms of the [Eclipse Public License 2.0]"),
@@ -65,6 +67,19 @@ NOTICES = [
 ]
 
 
+# A tag that names a license by its identifier; it is shorter than a shingle.
+TAG = r"SPDX-License-Identifier:[ \t(]*([A-Za-z0-9.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[A-Za-z0-9.+-]+)*)"
+
+
+def tagged(docs: DataFrame) -> DataFrame:
+    """Licenses that SPDX tags name, in the columns of ``scan``; an expression of several gives a row for each."""
+    return (docs.where(F.col("text").contains("SPDX-License-Identifier:"))
+            .select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(TAG), F.lit(1))).alias("expression"))
+            .select("doc_id", F.explode(F.split(F.regexp_replace("expression", r"\s+WITH\s+\S+", ""), r"\s+(?:AND|OR)\s+"))
+                    .alias("license"), F.lit("SPDX-License-Identifier").alias("notice"), F.lit(1.0).alias("containment"))
+            .distinct())
+
+
 def _words(text: Column) -> Column:
     """Lower-case words; whatever is neither letter nor digit separates them."""
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
@@ -87,7 +102,8 @@ def scan(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame
     One row per document and notice of which at least four fifths of the
     shingles stand together in the text, with all words that the notice has in
     brackets. A license without a version is left out where a version of it is
-    named. Notices need five words or more. NULL,
+    named. Notices need five words or more; SPDX tags, which have fewer, are read
+    by their form. NULL,
     empty and shorter texts match nothing; repeated doc_ids count as one
     document; only doc_id and text are read.
     """
@@ -134,7 +150,8 @@ def scan(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame
     beside = F.collect_set("license").over(Window.partitionBy("doc_id", "near"))
     return (found.withColumn("beside", beside)
             .where(~F.exists("beside", lambda other: other.startswith(F.concat("license", F.lit("-")))))
-            .groupBy("doc_id", "license", "notice").agg(F.max("containment").alias("containment")))
+            .groupBy("doc_id", "license", "notice").agg(F.max("containment").alias("containment"))
+            .union(tagged(docs)))
 
 
 def run_scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

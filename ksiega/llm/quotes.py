@@ -1,9 +1,9 @@
 """Rebuild conversations from messages that quote each other.
 
 Lines that start with ``>`` quote the message answered, deeper marks what that
-one quoted. A quoted passage, white space and case aside, has the hash of the
-message it came from, which links the reply to it. Links make threads, ordered
-by replies and free of quotes.
+one quoted. A quoted passage or paragraph, white space and case aside, has the
+hash that it has in the message it came from, which links the reply to it. Links
+make threads, ordered by replies and free of quotes.
 """
 
 from __future__ import annotations
@@ -35,21 +35,43 @@ def _keys(passages: list[str]) -> list[str]:
     return keys
 
 
+def _all_keys(passages: list[str], paragraphs: list[str]) -> list[str]:
+    """Hashes of the newest passage and of each paragraph of it, alone and with the quotes below them."""
+    return list(dict.fromkeys(key for newest in (passages[0], *paragraphs) for key in _keys([newest, *passages[1:]])))
+
+
 def parse_quotes(text: str | None) -> tuple[str | None, list[str], list[str]]:
-    """Split a message: own text, its hashes by quote depth, the same of the quoted message."""
+    """Split a message: own text, the hashes it can be known by, the same of the message it quotes.
+
+    A paragraph ends at a blank line, or where a line of another quote depth comes between.
+    """
     if text is None:
         return None, [], []
     levels: list[list[str]] = [[]]
+    paragraphs: tuple[list[str], list[str]] = ([], [])  # of the own text and of the quoted message
+    before = None
     for line in text.split("\n"):
         marks = MARKS.match(line)
         level = marks[1].count(">") if marks else 0
         while len(levels) <= level:
             levels.append([])
         if level and levels[level - 1] and ATTRIBUTION.search(levels[level - 1][-1]):
-            levels[level - 1].pop()  # "... wrote:" belongs to the quote below it
-        levels[level].append(line[marks.end():] if marks else line)
+            gone = levels[level - 1].pop()  # "... wrote:" belongs to the quote below it
+            if level <= 2 and paragraphs[level - 1]:
+                paragraphs[level - 1][-1] = paragraphs[level - 1][-1].removesuffix(gone)
+        plain = line[marks.end():] if marks else line
+        levels[level].append(plain)
+        if level < 2:
+            if level == before and plain.strip():
+                paragraphs[level][-1] += "\n" + plain
+            else:
+                paragraphs[level].append(plain)
+            before = level if plain.strip() else None
+        else:
+            before = None
     passages = ["\n".join(lines).strip() for lines in levels]
-    return passages[0], _keys(passages), _keys(passages[1:])
+    return (passages[0], _all_keys(passages, paragraphs[0]),
+            _all_keys(passages[1:], paragraphs[1]) if len(passages) > 1 else [])
 
 
 def _latest_before(rows: DataFrame) -> DataFrame:
@@ -73,16 +95,20 @@ def _latest_before(rows: DataFrame) -> DataFrame:
 def link_replies(messages: DataFrame) -> DataFrame:
     """Add each message's parent: message_id, text (without quotes), parent_id.
 
-    The parent has the quoted text and, below it, the same quotes as far down
-    as possible. Of several such messages it is the latest before the reply (by
-    message_id), so links never form a circle.
+    For each passage and paragraph quoted, alone and with the quotes below it, the
+    latest earlier message that has the same is a candidate. The parent is the one
+    that shares most of them, the latest of equals. Earlier means a smaller
+    message_id, so links never form a circle.
     """
     parsed = per_text(messages, parse_quotes, "own string, whole array<string>, quoted array<string>",
                       ("message_id",)).checkpoint()
-    rows = parsed.select("message_id", F.posexplode("whole").alias("depth", "key"), F.lit(False).alias("asks")).union(
-        parsed.select("message_id", F.posexplode("quoted").alias("depth", "key"), F.lit(True).alias("asks")))
-    parents = (_latest_before(rows).where("latest is not null").groupBy("message_id")
-               .agg(F.max(F.struct("depth", "latest"))["latest"].alias("parent_id")))
+    rows = parsed.select("message_id", F.explode("whole").alias("key"), F.lit(False).alias("asks")).union(
+        parsed.select("message_id", F.explode("quoted").alias("key"), F.lit(True).alias("asks")))
+    candidates = _latest_before(rows).where("latest is not null").select("message_id", "latest").distinct()
+    known = parsed.select(F.col("message_id").alias("latest"), "whole")
+    parents = (candidates.join(parsed.select("message_id", "quoted"), "message_id").join(known, "latest")
+               .withColumn("shared", F.size(F.array_intersect("quoted", "whole"))).groupBy("message_id")
+               .agg(F.max(F.struct("shared", "latest"))["latest"].alias("parent_id")))
     return parsed.join(parents, "message_id", "left").select("message_id", F.col("own").alias("text"), "parent_id")
 
 

@@ -6,12 +6,14 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ksiega.llm import (
     decontaminate, langid, licenses, lm, mixing, outliers, quotes, simhash, suffix_dedup, token_counts,
 )
+from ksiega.llm.exchange import SLICE_ROW, corpus_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, batch string, size string"
 
@@ -220,3 +222,65 @@ def test_language_model_learns_from_every_document(spark):
         d, os.path.join(os.environ.get("TOKENIZER_DIR", ""), token_counts.VOCABULARY)))])
 def test_empty_tables_give_no_rows(empty, apply):
     assert apply(empty).count() == 0
+
+
+def test_counts_have_no_ceiling(spark):
+    """Counts beyond 32 bits are added up exactly."""
+    def count(frame):
+        return np.array([1 << 40, 5 << 40], np.uint64), np.array([2**32 - 1, 3], np.int64)
+
+    batches = spark.createDataFrame([(0,), (1,), (2,)], "batch long")
+    rows = corpus_counts(batches, 1, count, 1).collect()
+    assert [np.frombuffer(r.totals, np.int64).tolist() for r in rows if r.batch >= 0] == [[3 * (2**32 - 1), 9]] * 3
+    assert [r.total for r in rows if r.batch == SLICE_ROW] == [3 * (2**32 - 1) + 9]
+
+
+def test_short_answers_follow_their_question(spark):
+    question = _text(900, 20)
+    texts = [f"{question}? Yes.", f"{question}. Answer: yes. {_text(2, 90)}", f"{question}. {_text(3, 30)} said yes to lunch",
+             f"said yes. {question}.", f"{question.rsplit(' ', 1)[0]} changed. Yes."]
+    bench = spark.createDataFrame([(7, f"{question}? Yes.")], "item_id long, text string")
+    found = decontaminate.leaked_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), bench)
+    assert {r.doc_id for r in found.collect()} == {0, 1, 4}
+
+
+def test_parts_of_a_benchmark_find_what_the_whole_finds(spark, monkeypatch):
+    items = [(i, f"{_text(i, 12)}. {_text(i + 500, 6)}.") for i in range(40)]
+    made = spark.createDataFrame([(i, f"{_text(i + 900, 50)} {text} {_text(i + 950, 50)}") for i, text in items], "doc_id long, text string")
+    bench = spark.createDataFrame([*items, (98, None), (99, "")], "item_id long, text string")
+    whole = sorted((r.doc_id, r.item_id, round(r.score, 9)) for r in decontaminate.leaked_items(made, bench).collect())
+    monkeypatch.setattr(decontaminate, "INDEX_CHARS", 2_000)
+    parts = sorted((r.doc_id, r.item_id, round(r.score, 9)) for r in decontaminate.leaked_items(made, bench).collect())
+    assert parts == whole and len(whole) >= 40
+
+
+def test_no_leaks_in_or_from_empty_tables(spark, empty, docs):
+    bench = spark.createDataFrame([(7, "One two three. Four.")], "item_id long, text string")
+    assert decontaminate.leaked_items(empty, bench).count() == 0
+    assert decontaminate.leaked_items(docs, bench.where("false")).count() == 0
+
+
+def test_other_licenses_are_not_mistaken(spark):
+    terms = 'you may not use this file except in compliance with the License.'
+    texts = [(f'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); {terms}', {"MPL-1.1"}),
+             ("The contents of this file are subject to the terms of the Common Development and Distribution License "
+              f'(the "License"); {terms}', {"CDDL"}),
+             (f'Licensed under the Apache License, Version 2.0 (the "License"); {terms}', {"Apache-2.0"}),
+             ("This is licensed under the MIT license", {"MIT"}), ("Use it under the terms of the MIT License.", {"MIT"}),
+             ("// SPDX-License-Identifier: MIT\ncode", {"MIT"}), ("# SPDX-License-Identifier: (GPL-2.0-only WITH x-note OR BSD-3-Clause)", {"GPL-2.0-only", "BSD-3-Clause"}),
+             ("word " * 30_000 + "released under the MIT License", {"MIT"})]
+    found = licenses.scan(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(i, name) for i, (_, names) in enumerate(texts) for name in names}
+
+
+def test_partial_and_interleaved_quotes_link(spark):
+    # Made-up mails: 3 quotes one paragraph of two, 4 answers between both, 6 quotes one that a later mail has too.
+    mails = [(1, "First point,\non two lines.\n\nSecond point."), (2, "Other mail"), (3, "No.\n> Second point."),
+             (4, "> First point, on two lines.\nYes.\n> Second point.\nNo!"), (5, "Second point."),
+             (6, "Both?\n> First point,\n> on two lines.\n>\n> Second point."), (7, "So?\n> No!\n>> Second point.")]
+    found = quotes.link_replies(spark.createDataFrame(mails, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found if r.parent_id} == {3: 1, 4: 1, 6: 1, 7: 4}
+
+
+def test_no_threads_in_an_empty_table(spark):
+    assert quotes.build_threads(spark.createDataFrame([], "message_id long, text string")).count() == 0
