@@ -39,7 +39,7 @@ def corpus_counts(batches: DataFrame, slices: int, count: Callable[[pd.DataFrame
 
     ``count`` returns a batch's distinct keys (uint64, sorted) and their counts.
     The result has, per batch and slice, the corpus totals of the batch's keys
-    in order (uint32, capped there), and per slice one row with the number of
+    in order (int64), and per slice one row with the number of
     distinct keys counted, their total and the ``n_top`` most frequent.
     """
     def ask(frame: pd.DataFrame) -> pd.DataFrame:
@@ -49,15 +49,16 @@ def corpus_counts(batches: DataFrame, slices: int, count: Callable[[pd.DataFrame
         return pd.DataFrame({
             "slice": used, "batch": frame["batch"].iloc[0],
             "keys": [keys[bounds[s]:bounds[s + 1]].tobytes() for s in used],
-            "counts": [counts[bounds[s]:bounds[s + 1]].astype(np.uint32).tobytes() for s in used]})
+            "counts": [counts[bounds[s]:bounds[s + 1]].astype(np.int64).tobytes() for s in used]})
 
     def answer(frame: pd.DataFrame) -> pd.DataFrame:
         lengths = [len(k) // 8 for k in frame["keys"]]
         keys = np.frombuffer(b"".join(frame["keys"]), np.uint64)
-        counts = np.frombuffer(b"".join(frame["counts"]), np.uint32)
+        counts = np.frombuffer(b"".join(frame["counts"]), np.int64)
         distinct, places = np.unique(keys, return_inverse=True)
-        totals = np.bincount(places, weights=counts).astype(np.int64)
-        answers = np.split(np.minimum(totals, 2**32 - 1).astype(np.uint32)[places], np.cumsum(lengths)[:-1])
+        totals = np.zeros(len(distinct), np.int64)
+        np.add.at(totals, places, counts)
+        answers = np.split(totals[places], np.cumsum(lengths)[:-1])
         rows = pd.DataFrame({"batch": frame["batch"], "slice": frame["slice"],
                              "totals": [a.tobytes() for a in answers]})
         top = np.argsort(-totals, kind="stable")[:n_top]

@@ -35,7 +35,10 @@ EPOCHS = 2
 SHARES = 4
 # Numbers of a network that are averaged in one place.
 PIECE = 16_384
-WINDOW, LANES = 20, 32
+WINDOW = 20
+# Documents are learned side by side in lanes. Many lanes are several times as fast, but each step then covers
+# more words, so a batch has more than the least number only where every lane keeps this many words.
+LEAST_LANES, LANES, WORDS_PER_LANE = 32, 256, 5_000
 RATE = 0.01
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
           "base_score double, score double")
@@ -120,6 +123,7 @@ class Gru:
         """
         given, target = lanes[:, :-1].T, lanes[:, 1:].T
         length = len(target)
+        rate = RATE * max(1, len(lanes) / LEAST_LANES) ** (1 / 3)  # fewer steps, each surer, may be longer
         state = np.zeros((len(lanes), HIDDEN), np.float32)
         for low in range(0, length, WINDOW):
             x, y = given[low:low + WINDOW], target[low:low + WINDOW]
@@ -131,7 +135,7 @@ class Gru:
                 mean, square = self.means[k], self.squares[k]
                 mean += 0.1 * (g - mean)
                 square += 0.001 * (g * g - square)
-                self.w[k] -= RATE * (mean / (1 - 0.9 ** self.steps)) / (
+                self.w[k] -= rate * (mean / (1 - 0.9 ** self.steps)) / (
                     np.sqrt(square / (1 - 0.999 ** self.steps)) + 1e-8)
 
     def _learn_window(self, x: np.ndarray, y: np.ndarray, state: np.ndarray, end: int,
@@ -145,18 +149,22 @@ class Gru:
             states.append(state)
         _, slope = self.log_probabilities(np.concatenate(states), y.ravel(), gradients)
         slope = slope.reshape(len(x), -1, HIDDEN)
-        back = np.zeros_like(state)
+        back, by_inputs = np.zeros_like(state), np.empty((*x.shape, 3 * HIDDEN), np.float32)
         for t in range(len(x) - 1, -1, -1):
             tokens, begins, keep, reset, new = past[t]
             back = back + slope[t]
             by_new = back * (1 - keep) * (1 - new * new)
             by_mixed = by_new @ self.w["candidate"].T
-            by_gates = np.concatenate((back * (begins - new) * keep * (1 - keep),
-                                       by_mixed * begins * reset * (1 - reset)), axis=1)
+            by_gates = by_inputs[t, :, :2 * HIDDEN]
+            by_gates[:, :HIDDEN] = back * (begins - new) * keep * (1 - keep)
+            by_gates[:, HIDDEN:] = by_mixed * begins * reset * (1 - reset)
+            by_inputs[t, :, 2 * HIDDEN:] = by_new
             gradients["candidate"] += (reset * begins).T @ by_new
             gradients["gates"] += begins.T @ by_gates
-            np.add.at(gradients["inputs"], tokens, np.concatenate((by_gates, by_new), axis=1))
             back = (back * keep + by_mixed * reset + by_gates @ self.w["gates"].T) * (tokens != end)[:, None]
+        order = np.argsort(x.ravel(), kind="stable")
+        words, firsts = np.unique(x.ravel()[order], return_index=True)
+        gradients["inputs"][words] += np.add.reduceat(by_inputs.reshape(-1, 3 * HIDDEN)[order], firsts)
         return state
 
     def score(self, tokens: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
@@ -233,7 +241,8 @@ def _count_training(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def in_lanes(stream: np.ndarray, end: int) -> list[np.ndarray]:
     """Lay documents out in lanes and cut all lanes into shares; each share begins with the token before it."""
-    lanes = max(1, min(LANES, len(stream) // (2 * WINDOW)))
+    lanes = min(LANES, max(LEAST_LANES, len(stream) // WORDS_PER_LANE))
+    lanes = max(1, min(lanes, len(stream) // (2 * WINDOW)))
     length = -(-len(stream) // lanes)
     # The last lane is filled up from the beginning, so no word is left out.
     laid = np.insert(np.resize(stream, lanes * length).reshape(lanes, length), 0, end, axis=1)
@@ -280,7 +289,9 @@ def _train(batches: DataFrame, n: int, model: CorpusModel) -> None:
                 pieces = [total[i:i + PIECE].tobytes() for i in range(0, len(total), PIECE)]
                 yield pd.DataFrame({"piece": range(len(pieces)), "n": n_tokens, "steps": steps, "weighted": pieces})
 
+        # A task adds up the copies of all its batches, so no more than one for each core is sent on.
         pieces = (streams.where(F.col("share") == turn % SHARES).select("lanes", "tokens")
+                  .coalesce(context.defaultParallelism)
                   .mapInPandas(learn, "piece int, n long, steps long, weighted binary")
                   .groupBy("piece").applyInPandas(_average, "piece int, steps long, mean binary").collect())
         if pieces:
@@ -325,7 +336,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def score(frame: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         model = spread.value
         keys, tokens, lengths = token_keys(frame["text"])
-        known = joined_answers(answers, "totals", np.uint32).astype(np.int64)
+        known = joined_answers(answers, "totals", np.int64)
         places = model.places_of(keys)
         ends = np.cumsum(lengths) - lengths
         base = np.log10((known + 1) / (model.total + (model.distinct + 1)))
