@@ -123,17 +123,18 @@ def build_threads(messages: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(messages.sparkSession)
     linked = link_replies(messages).checkpoint()
-    # Each round doubles the distance every message has looked up its thread.
+    # Each round doubles the distance that a message has looked up its thread; those at the top of it are finished.
     paths = linked.select("message_id", F.coalesce("parent_id", "message_id").alias("up"),
-                          F.col("parent_id").isNotNull().cast("long").alias("depth"))
-    while True:
-        above = paths.toDF("above_id", "next_up", "more")
-        step = paths.join(above, F.col("up") == F.col("above_id")).select(
+                          F.col("parent_id").isNotNull().cast("long").alias("depth"),
+                          F.col("parent_id").isNull().alias("finished"))
+    finished, climbing = paths.where("finished"), paths.where("not finished")
+    while climbing.limit(1).count():
+        above = finished.union(climbing).toDF("above_id", "next_up", "more", "finished")
+        step = climbing.drop("finished").join(above, F.col("up") == F.col("above_id")).select(
             "message_id", F.col("next_up").alias("up"), (F.col("depth") + F.col("more")).alias("depth"),
-            "more").checkpoint()
-        paths = step.drop("more")
-        if not step.where("more > 0").limit(1).count():
-            break
+            "finished").checkpoint()
+        finished, climbing = finished.union(step.where("finished")), step.where("not finished")
+    paths = finished.drop("finished")
     return (linked.join(paths, "message_id")
             .select(F.col("up").alias("thread_id"), "depth", "message_id", "parent_id", "text")
             .repartitionByRange("thread_id", "depth", "message_id")

@@ -284,3 +284,12 @@ def test_partial_and_interleaved_quotes_link(spark):
 
 def test_no_threads_in_an_empty_table(spark):
     assert quotes.build_threads(spark.createDataFrame([], "message_id long, text string")).count() == 0
+
+
+def test_long_and_short_threads(spark):
+    # Made-up mails: one thread of 40 replies, each to the mail before, beside threads of two.
+    mails = [(i, f"reply {i}\n> reply {i - 1}" if i else "reply 0") for i in range(41)]
+    mails += [(100 + i, f"pair {i}" if i % 2 == 0 else f"answer {i}\n> pair {i - 1}") for i in range(10)]
+    found = quotes.build_threads(spark.createDataFrame(mails, "message_id long, text string")).collect()
+    assert {r.message_id: (r.thread_id, r.depth) for r in found} == {
+        i: (0, i) if i < 100 else (i - i % 2, i % 2) for i, _ in mails}
