@@ -33,3 +33,10 @@ def test_files_with_copies_are_found_by_blocks_of_lines(spark):
     rows += [_line("apart.csv", i) for i in (1, 65, 129)]
     found = loading.files_with_copies(frame(spark, rows)).collect()
     assert [r.export_file for r in found] == ["edge.csv"]
+
+
+def test_a_date_is_matched_once(spark):
+    df = spark.createDataFrame([("1.2.2021 7:05",)], "t string").select(parse_timestamp("t").alias("d"))
+    assert df.first().d == dt.datetime(2021, 2, 1, 7, 5)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") <= 1 and "split(" not in plan
