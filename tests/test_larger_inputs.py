@@ -40,3 +40,20 @@ def test_a_date_is_matched_once(spark):
     assert df.first().d == dt.datetime(2021, 2, 1, 7, 5)
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") <= 1 and "split(" not in plan
+
+
+@pytest.fixture(scope="module")
+def streamed(spark) -> TableStore:
+    """The store after one arrival of three files."""
+    root = tempfile.mkdtemp(prefix="run-arrival-", dir="/tmp")
+    frame(spark, golden_rows()).repartition(3).write.parquet(f"{root}/landing")
+    assert len([f for f in os.listdir(f"{root}/landing") if f.endswith(".parquet")]) == 3
+    store = TableStore(spark, f"{root}/tables")
+    stream = streams.read_export_stream(spark, f"{root}/landing", files_per_batch=None)
+    streams.run_ledger_stream(stream, store, spark.createDataFrame([], CHART_SCHEMA), f"{root}/checkpoint")
+    return store
+
+
+def test_an_arrival_of_many_files_is_one_micro_batch(streamed):
+    assert len(streamed.batches(streams.RAW)) == 1
+    assert streams.stream_raw_ledger(streamed).count() == len(golden_rows(False))
