@@ -57,11 +57,12 @@ def load_new_files(export: DataFrame, store: TableStore, audit: LoadAudit,
     spark = export.sparkSession
     arrived = export if until is None else export.where(F.col("exported_at") <= F.lit(until))
     if store.exists(table):
-        loaded = store.read(table).select("export_file").distinct()
+        loaded = broadcast_if_small(store.read(table).select("export_file").distinct())
         arrived = arrived.join(loaded, "export_file", "left_anti")
     batch = load_ledger(arrived, day_first)
     if not arrived.isEmpty():
-        store.append(table, batch, batch=f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+        # The report reads the lines as stored, so they are parsed once.
+        batch = store.append(table, batch, batch=f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
     audit.append_reports(spark.createDataFrame(load_report(batch).collect(), LOAD_REPORT_SCHEMA))
     return store.read(table) if store.exists(table) else spark.createDataFrame([], RAW_LEDGER_SCHEMA)
 

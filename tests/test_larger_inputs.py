@@ -57,3 +57,11 @@ def streamed(spark) -> TableStore:
 def test_an_arrival_of_many_files_is_one_micro_batch(streamed):
     assert len(streamed.batches(streams.RAW)) == 1
     assert streams.stream_raw_ledger(streamed).count() == len(golden_rows(False))
+
+
+def test_load_reports_read_the_stored_lines(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-report-", dir="/tmp")
+    reported = []
+    monkeypatch.setattr(incremental, "load_report", lambda df: reported.append(df) or loading.load_report(df))
+    incremental.load_new_files(frame(spark, golden_rows()), TableStore(spark, root), LoadAudit(spark, f"{root}/audit"))
+    assert reported[0].inputFiles() and all(root in f for f in reported[0].inputFiles())
