@@ -7,7 +7,7 @@ and restarts therefore converge to one full load.
 
 ``merge_batch`` upserts a batch by (export_file, line_no): new keys are
 inserted, present keys take the row with the later exported_at (the incoming
-row on a tie). Only target rows of files the batch touches are shuffled;
+row on a tie). Only rows of files that both sides hold are shuffled;
 the new snapshot replaces the table atomically.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ksiega.operators.joins import broadcast_if_small
 from ksiega.plans.loading import (
-    LINE_KEY, export_as_raw_text, load_ledger, load_report, type_raw_text,
+    LINE_KEY, export_as_raw_text, files_with_copies, load_ledger, load_report, type_raw_text,
 )
 from ksiega.schemas import RAW_LEDGER_SCHEMA
 from ksiega.sources.audit import LOAD_REPORT_SCHEMA, LoadAudit
@@ -68,10 +68,16 @@ def load_new_files(export: DataFrame, store: TableStore, audit: LoadAudit,
 
 
 def latest_lines(export: DataFrame) -> DataFrame:
-    """One row per (export_file, line_no): the copy with the latest exported_at."""
+    """One row per (export_file, line_no): the copy with the latest exported_at.
+
+    Only files that repeat a line are grouped, the lines of all others pass through.
+    """
     fields = [c for c in export.columns if c not in LINE_KEY]
     best = F.max_by(F.struct(*fields), F.col("exported_at")).alias("row")
-    return export.groupBy(*LINE_KEY).agg(best).select(*LINE_KEY, "row.*")
+    repeated = broadcast_if_small(files_with_copies(export))
+    copied = export.join(repeated, "export_file", "left_semi")
+    return (export.join(repeated, "export_file", "left_anti").select(*LINE_KEY, *fields)
+            .unionByName(copied.groupBy(*LINE_KEY).agg(best).select(*LINE_KEY, "row.*")))
 
 
 def typed_with_export_time(export: DataFrame, day_first: bool = True) -> DataFrame:
@@ -83,20 +89,21 @@ def typed_with_export_time(export: DataFrame, day_first: bool = True) -> DataFra
 def merge_batch(batch_export: DataFrame, store: TableStore, table: str = MERGED_TABLE,
                 day_first: bool = True) -> DataFrame:
     """Upsert one batch of export rows into the stored table; all-or-nothing."""
-    incoming = typed_with_export_time(batch_export, day_first)
     if not store.exists(table):
-        return store.replace(table, incoming)
+        return store.replace(table, typed_with_export_time(batch_export, day_first))
     target = store.read(table)
-    files = broadcast_if_small(incoming.select("export_file").distinct())
-    touched = target.join(files, "export_file", "left_semi")
-    untouched = target.join(files, "export_file", "left_anti")
-    both = (touched.withColumn("_incoming", F.lit(0))
-            .unionByName(incoming.withColumn("_incoming", F.lit(1))))
+    stored = target.select("export_file").distinct()
+    shared = broadcast_if_small(
+        batch_export.select("export_file").distinct().join(stored, "export_file", "left_semi"))
+    incoming = typed_with_export_time(batch_export, day_first)
+    both = (target.join(shared, "export_file", "left_semi").withColumn("_incoming", F.lit(0))
+            .unionByName(incoming.join(shared, "export_file", "left_semi").withColumn("_incoming", F.lit(1))))
     fields = [c for c in target.columns if c not in LINE_KEY]
     winners = both.groupBy(*LINE_KEY).agg(
         F.max_by(F.struct(*fields), F.struct("exported_at", "_incoming")).alias("row")
     ).select(*LINE_KEY, *[F.col(f"row.{c}") for c in fields])
-    return store.replace(table, untouched.unionByName(winners.select(*target.columns)))
+    others = [df.join(shared, "export_file", "left_anti").select(*target.columns) for df in (target, incoming)]
+    return store.replace(table, others[0].unionByName(others[1]).unionByName(winners.select(*target.columns)))
 
 
 # -- jobs over a folder of delivered tables -----------------------------------

@@ -65,3 +65,11 @@ def test_load_reports_read_the_stored_lines(spark, monkeypatch):
     monkeypatch.setattr(incremental, "load_report", lambda df: reported.append(df) or loading.load_report(df))
     incremental.load_new_files(frame(spark, golden_rows()), TableStore(spark, root), LoadAudit(spark, f"{root}/audit"))
     assert reported[0].inputFiles() and all(root in f for f in reported[0].inputFiles())
+
+
+def test_latest_lines_groups_only_files_with_copies(spark):
+    later = dt.datetime(2021, 5, 1)
+    export = frame(spark, [_line("a.csv", 1), _line("b.csv", 1), _line("b.csv", 1, "7", exported_at=later)])
+    latest = incremental.latest_lines(export)
+    assert sorted((r.export_file, r.kwota_pln) for r in latest.collect()) == [("a.csv", "5"), ("b.csv", "7")]
+    assert "LeftAnti" in _plan(latest)
