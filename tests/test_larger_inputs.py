@@ -73,3 +73,15 @@ def test_latest_lines_groups_only_files_with_copies(spark):
     latest = incremental.latest_lines(export)
     assert sorted((r.export_file, r.kwota_pln) for r in latest.collect()) == [("a.csv", "5"), ("b.csv", "7")]
     assert "LeftAnti" in _plan(latest)
+
+
+def test_anomaly_scores_leave_lines_in_place(spark):
+    chart = spark.createDataFrame([], CHART_SCHEMA)
+    staged = staging.stage_lines(loading.load_ledger(frame(spark, golden_rows())), chart, keep_trace=True).checkpoint()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scores = learning.journal_line_anomaly_scores(staged)
+        assert "SortMergeJoin" not in _plan(scores)
+        assert scores.count() == staged.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
