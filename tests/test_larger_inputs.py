@@ -27,6 +27,15 @@ def _line(file: str, number: int, amount: str = "5", **more):
     return export_row(file, number, f"D{number}", "PK", "01.02.2021", "431", "231", amount, "PLN", **more)
 
 
+@pytest.fixture(scope="module")
+def export_files(spark) -> str:
+    """A tables folder with the golden lines and an empty chart."""
+    folder = tempfile.mkdtemp(prefix="run-tables-", dir="/tmp")
+    frame(spark, golden_rows()).write.parquet(f"{folder}/ledger_export.parquet")
+    spark.createDataFrame([], CHART_SCHEMA).write.parquet(f"{folder}/account_chart.parquet")
+    return folder
+
+
 def test_files_with_copies_are_found_by_blocks_of_lines(spark):
     rows = [_line("whole.csv", i) for i in range(1, 200)]
     rows += [_line("edge.csv", i) for i in (63, 64, 127, 128, 64)]
@@ -85,3 +94,9 @@ def test_anomaly_scores_leave_lines_in_place(spark):
         assert scores.count() == staged.count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_document_types_come_with_the_staged_lines(spark, export_files):
+    lines = learning._staged_with_type(spark, export_files)
+    assert "Join Inner" not in _plan(lines)
+    assert {r.document_type_text for r in lines.collect()} >= {"FV", "WB", "FS"}
