@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ksiega.session import ensure_checkpoint_dir
 
 _PART = "_part"
+# Rows that one task sorts, about; larger inputs are dealt to more tasks.
+ROWS_PER_TASK = 1_000_000
 
 
 def running_sums(df: DataFrame, group: str, order: list[str], sums: dict[str, Column]) -> DataFrame:
@@ -21,14 +23,15 @@ def running_sums(df: DataFrame, group: str, order: list[str], sums: dict[str, Co
     """
     ensure_checkpoint_dir(df.sparkSession)
     added = {f"_add_{name}": value for name, value in sums.items()}
+    rows = df.withColumns(added).checkpoint()
+    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // ROWS_PER_TASK + 1)
     # Ranges are drawn from a sample; stored, all later steps see the same parts.
-    parts = df.withColumns(added).repartitionByRange(group, *order).withColumn(
-        _PART, F.spark_partition_id()).checkpoint()
+    parts = rows.repartitionByRange(tasks, group, *order).withColumn(_PART, F.spark_partition_id()).checkpoint()
     earlier = Window.partitionBy(group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     before = (parts.groupBy(group, _PART).agg(*[F.sum(f"_add_{name}").alias(f"_part_{name}") for name in sums])
               .select(group, _PART, *[F.coalesce(F.sum(f"_part_{name}").over(earlier), F.lit(0))
                                       .alias(f"_before_{name}") for name in sums]))
     so_far = Window.partitionBy(group, _PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (parts.join(before, [group, _PART])
+    return (parts.repartition(tasks, group, _PART).join(before, [group, _PART])
             .select(*df.columns, *[(F.sum(f"_add_{name}").over(so_far) + F.col(f"_before_{name}")).alias(name)
                                    for name in sums]))

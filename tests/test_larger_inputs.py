@@ -100,3 +100,11 @@ def test_document_types_come_with_the_staged_lines(spark, export_files):
     lines = learning._staged_with_type(spark, export_files)
     assert "Join Inner" not in _plan(lines)
     assert {r.document_type_text for r in lines.collect()} >= {"FV", "WB", "FS"}
+
+
+def test_running_sums_use_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(running, "ROWS_PER_TASK", 2)
+    df = spark.range(100).select(F.lit("a").alias("account"), "id")
+    sums = running.running_sums(df, "account", ["id"], {"total": F.col("id")})
+    assert ", 51)" in _plan(sums)
+    assert [r.total for r in sums.orderBy("id").collect()] == [i * (i + 1) // 2 for i in range(100)]
