@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ksiega.functions.parties import fold_name, nip_checksum_ok, tax_id, tax_id_kind, tidy_name
 from ksiega.operators.components import connected_components
 from ksiega.plans.loading import lines_once, raw_from_tables
+from ksiega.session import ensure_checkpoint_dir
 from ksiega.sources.store import TableStore
 from ksiega.sources.tables import read_ledger_export
 
@@ -83,8 +84,11 @@ def counterparty_entity_resolution(export: DataFrame) -> DataFrame:
     the distinct links are kept, so the graph is as large as the variety of
     names, not the number of lines.
     """
-    lines = lines_once(export).select(tax_id("nip").alias("tax_id"),
-                                      fold_name(F.col("podmiot")).alias("fname"))
+    # Cleaned once per distinct spelling; every later step reads the kept pairs.
+    ensure_checkpoint_dir(export.sparkSession)
+    lines = (export.select("nip", "podmiot").distinct()
+             .select(tax_id("nip").alias("tax_id"), fold_name(F.col("podmiot")).alias("fname"))
+             .distinct().checkpoint())
     ids = lines.where(F.col("tax_id") != "").select("tax_id").distinct()
     links = lines.where((F.col("tax_id") != "") & F.col("fname").isNotNull()
                         & (F.col("fname") != "")).distinct()

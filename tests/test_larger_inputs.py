@@ -108,3 +108,8 @@ def test_running_sums_use_more_tasks_for_more_rows(spark, monkeypatch):
     sums = running.running_sums(df, "account", ["id"], {"total": F.col("id")})
     assert ", 51)" in _plan(sums)
     assert [r.total for r in sums.orderBy("id").collect()] == [i * (i + 1) // 2 for i in range(100)]
+
+
+def test_entities_are_built_from_pairs_cleaned_once(spark, export_files):
+    entities = parties.counterparty_entity_resolution(spark.read.parquet(f"{export_files}/ledger_export.parquet"))
+    assert not entities.inputFiles()
