@@ -73,8 +73,15 @@ def redelivered_files(export: DataFrame) -> DataFrame:
 
 
 def identical_line_groups(export: DataFrame) -> DataFrame:
-    """Sets of two or more identical lines (all 17 fields equal), copies removed first."""
-    groups = lines_once(export).groupBy(*EXPORT_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+    """Sets of two or more identical lines (all 17 fields equal), copies removed first.
+
+    Identical lines have equal hashes, so only lines whose hash occurs again are
+    grouped by their fields; all others cost a task 8 bytes each.
+    """
+    lines = lines_once(export).withColumn("_hash", F.xxhash64(*EXPORT_FIELDS))
+    again = broadcast_if_small(lines.groupBy("_hash").count().where("count > 1").select("_hash"))
+    groups = (lines.join(again, "_hash", "left_semi")
+              .groupBy(*EXPORT_FIELDS).agg(F.count(F.lit(1)).alias("copies")))
     return groups.where(F.col("copies") >= 2).select(
         "nr_dok", "konto_wn", "konto_ma", "kwota_pln", "copies")
 

@@ -110,6 +110,14 @@ def test_running_sums_use_more_tasks_for_more_rows(spark, monkeypatch):
     assert [r.total for r in sums.orderBy("id").collect()] == [i * (i + 1) // 2 for i in range(100)]
 
 
+def test_identical_lines_are_found_by_hash(spark):
+    same = export_row("a.csv", 1, "D", "PK", "01.02.2021", "431", "231", "5", "PLN")
+    rows = [same, ("a.csv", 2, *same[2:]), _line("a.csv", 3)]
+    groups = quality.identical_line_groups(frame(spark, rows))
+    assert [(r.nr_dok, r.copies) for r in groups.collect()] == [("D", 2)]
+    assert "xxhash64" in _plan(groups)
+
+
 def test_entities_are_built_from_pairs_cleaned_once(spark, export_files):
     entities = parties.counterparty_entity_resolution(spark.read.parquet(f"{export_files}/ledger_export.parquet"))
     assert not entities.inputFiles()
