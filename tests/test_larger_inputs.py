@@ -121,3 +121,14 @@ def test_identical_lines_are_found_by_hash(spark):
 def test_entities_are_built_from_pairs_cleaned_once(spark, export_files):
     entities = parties.counterparty_entity_resolution(spark.read.parquet(f"{export_files}/ledger_export.parquet"))
     assert not entities.inputFiles()
+
+
+def test_only_files_that_arrive_again_are_compared_with_the_stored_lines(spark):
+    root = tempfile.mkdtemp(prefix="run-again-", dir="/tmp")
+    sink = streams.LedgerStreamSink(TableStore(spark, root), spark.createDataFrame([], CHART_SCHEMA))
+    sink(frame(spark, [_line("first.csv", i) for i in (1, 2)]), 0)
+    new = sink._new_lines("1", frame(spark, [_line("second.csv", i) for i in (1, 2, 2)]))
+    assert not new.inputFiles()  # the stored lines are not read
+    both = frame(spark, [_line("first.csv", i) for i in (1, 2, 3, 3)] + [_line("second.csv", 1)])
+    lines = sink._new_lines("1", both).select("export_file", "line_no").collect()
+    assert sorted(map(tuple, lines)) == [("first.csv", 3), ("second.csv", 1)]
