@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ksiega.functions.accounts import account_parent
 from ksiega.functions.parsing import parse_timestamp
 from ksiega.operators import running
 from ksiega.plans import incremental, learning, loading, parties, quality, staging
@@ -132,3 +133,11 @@ def test_only_files_that_arrive_again_are_compared_with_the_stored_lines(spark):
     both = frame(spark, [_line("first.csv", i) for i in (1, 2, 3, 3)] + [_line("second.csv", 1)])
     lines = sink._new_lines("1", both).select("export_file", "line_no").collect()
     assert sorted(map(tuple, lines)) == [("first.csv", 3), ("second.csv", 1)]
+
+
+def test_a_date_takes_one_pattern_and_a_parent_account_no_array(spark):
+    df = spark.createDataFrame([("1.2.2021", "210-DOSTAWCA-9")], "t string, a string").select(
+        parse_timestamp("t").alias("d"), account_parent("a").alias("parent"))
+    assert df.first() == (dt.datetime(2021, 2, 1), "210")
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") + plan.count("regexp_replace(") == 1 and "split" not in plan
