@@ -22,10 +22,13 @@ from ksiega.plans.loading import raw_from_tables
 from ksiega.plans.staging import (
     staged_copies_from_tables, staged_from_tables, staged_once_from_tables,
 )
+from ksiega.session import ensure_checkpoint_dir
 from ksiega.sources.store import TableStore
 
 # Upper bounds (days, inclusive) of the aging buckets; older items are '90+'.
 AGING_BOUNDS = (30, 60, 90)
+# Pairs of an invoice day and a payment day that one task holds, about.
+DAY_PAIRS_PER_TASK = 1_000_000
 
 
 def open_invoices(stg: DataFrame) -> DataFrame:
@@ -233,17 +236,24 @@ def days_outstanding_quantiles(stg: DataFrame, as_of: Column | None = None) -> D
 
     The mart pairs every invoice line with every payment of its account. Here lines
     and payments are first counted per day, and days are paired instead, so an
-    account costs at most the square of its calendar days however busy it is.
+    account costs at most the square of its calendar days however busy it is. The
+    pairs are far more than the days they come from, so the tasks are dealt by pairs.
     Counts are exact, and so are the quantiles: values at ranks ceil(p x rows).
     """
+    ensure_checkpoint_dir(stg.sparkSession)
     invoices = ap_invoice_lines(stg).where(F.col("posting_date").isNotNull()).groupBy(
-        "credit_account", F.col("posting_date").alias("invoiced")).agg(F.count(F.lit(1)).alias("lines"))
+        "credit_account", F.col("posting_date").alias("invoiced")).agg(F.count(F.lit(1)).alias("lines")).checkpoint()
     # A payment without a date leaves its invoice lines outstanding.
     payments = ap_payment_lines(stg).groupBy(
         F.col("debit_account").alias("credit_account"), F.col("posting_date").alias("paid")).agg(
-        F.count(F.lit(1)).alias("payments"))
+        F.count(F.lit(1)).alias("payments")).checkpoint()
+    pairs = (invoices.groupBy("credit_account").agg(F.count(F.lit(1)).alias("i"))
+             .join(payments.groupBy("credit_account").agg(F.count(F.lit(1)).alias("p")), "credit_account")
+             .agg(F.sum(F.col("i") * F.col("p"))).first()[0] or 0)
+    tasks = max(int(stg.sparkSession.conf.get("spark.sql.shuffle.partitions")), pairs // DAY_PAIRS_PER_TASK + 1)
     until = F.coalesce(F.col("paid"), latest_invoice_date(stg) if as_of is None else as_of)
-    days = invoices.join(payments, "credit_account", "left").groupBy(
+    days = invoices.repartition(tasks, "credit_account").join(
+        payments.repartition(tasks, "credit_account"), "credit_account", "left").groupBy(
         "credit_account", F.datediff(until, F.col("invoiced")).alias("days")).agg(
         F.sum(F.col("lines") * F.coalesce(F.col("payments"), F.lit(1))).alias("n"))
     account = Window.partitionBy("credit_account")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ksiega.functions.accounts import account_parent
 from ksiega.functions.parsing import parse_timestamp
 from ksiega.operators import running
-from ksiega.plans import incremental, learning, loading, parties, quality, staging
+from ksiega.plans import incremental, learning, loading, parties, payables, quality, staging
 from ksiega.schemas import CHART_SCHEMA
 from ksiega.sources.audit import LoadAudit
 from ksiega.sources.store import TableStore
@@ -141,3 +141,14 @@ def test_a_date_takes_one_pattern_and_a_parent_account_no_array(spark):
     assert df.first() == (dt.datetime(2021, 2, 1), "210")
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") + plan.count("regexp_replace(") == 1 and "split" not in plan
+
+
+def test_pairs_of_days_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(payables, "DAY_PAIRS_PER_TASK", 1)
+    day = dt.date(2021, 1, 1)
+    rows = [("purchase_invoice", "400", "210-A", day + dt.timedelta(i)) for i in range(10)]
+    rows += [("bank_statement", "210-A", "131", day + dt.timedelta(20 + i)) for i in range(10)]
+    found = payables.days_outstanding_quantiles(spark.createDataFrame(
+        rows, "document_category string, debit_account string, credit_account string, posting_date date"))
+    assert [tuple(r) for r in found.collect()] == [("210-A", 100, 20, 25)]
+    assert found.rdd.getNumPartitions() > 100
