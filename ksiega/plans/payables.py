@@ -27,6 +27,9 @@ from ksiega.sources.store import TableStore
 
 # Upper bounds (days, inclusive) of the aging buckets; older items are '90+'.
 AGING_BOUNDS = (30, 60, 90)
+# What invoices and their payments are made of.
+SETTLEMENT_COLUMNS = ("document_number", "document_category", "posting_date", "debit_account", "credit_account",
+                      "amount_pln", "invoice_number")
 # Pairs of an invoice day and a payment day that one task holds, about.
 DAY_PAIRS_PER_TASK = 1_000_000
 
@@ -285,7 +288,8 @@ def run_mart_ap_aging(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_customer_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the receivables aging mart, replacing all rows."""
-    stg = staged_once_from_tables(spark, source_dir, keep_trace=True)
+    stg = staged_once_from_tables(spark, source_dir, True, ("sales_invoice", "bank_statement"),
+                                  ("export_file", "line_no", *SETTLEMENT_COLUMNS, "description"))
     return TableStore(spark).replace("customer_aging", customer_aging(stg))
 
 

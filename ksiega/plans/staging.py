@@ -73,11 +73,18 @@ def staged_from_tables(spark: SparkSession, source_dir: str, keep_trace: bool =
     return staged if keep_trace else staged.select(*STG_COLUMNS)
 
 
-def staged_once_from_tables(spark: SparkSession, source_dir: str,
-                            keep_trace: bool = False) -> DataFrame:
-    """Staged lines kept in the checkpoint folder, for jobs that read them several times."""
+def staged_once_from_tables(spark: SparkSession, source_dir: str, keep_trace: bool = False,
+                            categories: tuple[str, ...] = (), columns: tuple[str, ...] = ()) -> DataFrame:
+    """Staged lines kept in the checkpoint folder, for jobs that read them several times.
+
+    A job that uses only some document categories or columns names them; nothing
+    else is then parsed or stored.
+    """
     ensure_checkpoint_dir(spark)
-    return staged_from_tables(spark, source_dir, keep_trace).checkpoint()
+    staged = staged_from_tables(spark, source_dir, keep_trace)
+    if categories:
+        staged = staged.where(F.col("document_category").isin(*categories))
+    return (staged.select(*columns) if columns else staged).checkpoint()
 
 
 def staged_copies_from_tables(spark: SparkSession, source_dir: str,

@@ -152,3 +152,17 @@ def test_pairs_of_days_are_dealt_over_more_tasks(spark, monkeypatch):
         rows, "document_category string, debit_account string, credit_account string, posting_date date"))
     assert [tuple(r) for r in found.collect()] == [("210-A", 100, 20, 25)]
     assert found.rdd.getNumPartitions() > 100
+
+
+def _kept_for(spark, monkeypatch, folder, job):
+    """The staged lines that a job keeps in the checkpoint folder."""
+    kept, stage = [], payables.staged_once_from_tables
+    monkeypatch.setattr(payables, "staged_once_from_tables", lambda *a, **b: kept.append(stage(*a, **b)) or kept[0])
+    job(spark, folder)
+    return kept[0]
+
+
+def test_customer_aging_keeps_only_what_it_uses(spark, monkeypatch, export_files):
+    kept = _kept_for(spark, monkeypatch, export_files, payables.run_customer_aging)
+    assert "counterparty_name" not in kept.columns
+    assert {r[0] for r in kept.select("document_category").distinct().collect()} <= {"sales_invoice", "bank_statement"}
