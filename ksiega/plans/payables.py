@@ -310,7 +310,8 @@ def run_days_to_pay_by_supplier(spark: SparkSession, source_dir: str) -> DataFra
 
 def run_settle_payments_fifo(spark: SparkSession, source_dir: str) -> DataFrame:
     """Settle each supplier's payments against its invoices, oldest invoice first."""
-    return settle_payments_fifo(staged_once_from_tables(spark, source_dir))
+    return settle_payments_fifo(staged_once_from_tables(
+        spark, source_dir, False, ("purchase_invoice", "bank_statement"), SETTLEMENT_COLUMNS))
 
 
 def run_approx_days_outstanding_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -166,3 +166,8 @@ def test_customer_aging_keeps_only_what_it_uses(spark, monkeypatch, export_files
     kept = _kept_for(spark, monkeypatch, export_files, payables.run_customer_aging)
     assert "counterparty_name" not in kept.columns
     assert {r[0] for r in kept.select("document_category").distinct().collect()} <= {"sales_invoice", "bank_statement"}
+
+
+def test_settlement_keeps_only_what_it_uses(spark, monkeypatch, export_files):
+    kept = _kept_for(spark, monkeypatch, export_files, payables.run_settle_payments_fifo)
+    assert kept.columns == list(payables.SETTLEMENT_COLUMNS)
