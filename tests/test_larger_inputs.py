@@ -171,3 +171,11 @@ def test_customer_aging_keeps_only_what_it_uses(spark, monkeypatch, export_files
 def test_settlement_keeps_only_what_it_uses(spark, monkeypatch, export_files):
     kept = _kept_for(spark, monkeypatch, export_files, payables.run_settle_payments_fifo)
     assert kept.columns == list(payables.SETTLEMENT_COLUMNS)
+
+
+def test_files_with_copies_are_looked_for_once(spark):
+    export = frame(spark, [_line("twice.csv", i) for i in (1, 2, 2)] + [_line("once.csv", 1)])
+    once = loading.lines_once(export)
+    assert "bit_or" not in _plan(once)  # their names are a list by now
+    assert sorted(map(tuple, once.select("export_file", "line_no").collect())) == [
+        ("once.csv", 1), ("twice.csv", 1), ("twice.csv", 2)]
