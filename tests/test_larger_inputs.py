@@ -179,3 +179,20 @@ def test_files_with_copies_are_looked_for_once(spark):
     assert "bit_or" not in _plan(once)  # their names are a list by now
     assert sorted(map(tuple, once.select("export_file", "line_no").collect())) == [
         ("once.csv", 1), ("twice.csv", 1), ("twice.csv", 2)]
+
+
+def test_an_arrival_is_looked_through_once(spark):
+    root = tempfile.mkdtemp(prefix="run-through-", dir="/tmp")
+    sink = streams.LedgerStreamSink(TableStore(spark, root), spark.createDataFrame([], CHART_SCHEMA))
+    passes = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for rows in frames:
+            passes.add(len(rows))
+            yield rows
+
+    lines = frame(spark, [_line("first.csv", i) for i in range(1, 11)])
+    sink(lines.mapInPandas(count, lines.schema), 0)
+    # Once for what its files hold, then for the lines of files without and with copies.
+    assert passes.value <= 30
+    assert streams.stream_raw_ledger(sink.store).count() == 10
