@@ -105,8 +105,9 @@ def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
     """
     digests = []
     for table in ("ledger_export", "account_chart"):
-        files = spark.read.parquet(f"{source_dir}/{table}.parquet").select(
-            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        # Without the column of contents this only lists the files; no line is read.
+        files = spark.read.format("binaryFile").load(f"{source_dir}/{table}.parquet").select(
+            "path", "length", "modificationTime")
         n, total = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
         digests.append(f"{n}:{total}")
     return f"{source_dir}#{'/'.join(digests)}"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ksiega.functions.accounts import account_parent
 from ksiega.functions.parsing import parse_timestamp
 from ksiega.operators import running
-from ksiega.plans import incremental, learning, loading, parties, payables, quality, staging
+from ksiega.plans import incremental, learning, loading, parties, payables, quality, refresh, staging
 from ksiega.schemas import CHART_SCHEMA
 from ksiega.sources.audit import LoadAudit
 from ksiega.sources.store import TableStore
@@ -196,3 +196,16 @@ def test_an_arrival_is_looked_through_once(spark):
     # Once for what its files hold, then for the lines of files without and with copies.
     assert passes.value <= 30
     assert streams.stream_raw_ledger(sink.store).count() == 10
+
+
+def test_the_state_of_the_input_is_read_from_its_files_alone(spark):
+    root = tempfile.mkdtemp(prefix="run-input-", dir="/tmp")
+    for table in ("ledger_export", "account_chart"):
+        os.makedirs(f"{root}/{table}.parquet")
+        with open(f"{root}/{table}.parquet/part-0.parquet", "wb") as out:
+            out.write(b"not a table")  # made up for the test: reading any line would fail
+    before = refresh.input_fingerprint(spark, root)
+    assert before == refresh.input_fingerprint(spark, root)
+    with open(f"{root}/ledger_export.parquet/part-1.parquet", "wb") as out:
+        out.write(b"more")
+    assert before != refresh.input_fingerprint(spark, root)
